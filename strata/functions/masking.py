@@ -118,7 +118,7 @@ def mask_column(df: DataFrame, column: str, mask_type: str, salt: str, layout: s
     return df.withColumn(column, token)
 
 
-def _mask_expr(value: Column, domain: Domain, salts: Mapping[str, str], pattern: str | None) -> Column:
+def mask_expr(value: Column, domain: Domain, salts: Mapping[str, str], pattern: str | None) -> Column:
     from strata.functions import ciphers, fpe
 
     if domain.mask_type in HASH_TYPES:
@@ -175,5 +175,5 @@ def mask_table(
             raise ValueError(f"mask_table: no column {f.name!r}")
     masked = {f.name for f in active}
     kept = [F.col(c) for c in df.columns if c not in masked]
-    tokens = [_mask_expr(F.col(f.name), domains[f.domain], salts, f.pattern).alias(f.output_name) for f in active]
+    tokens = [mask_expr(F.col(f.name), domains[f.domain], salts, f.pattern).alias(f.output_name) for f in active]
     return df.select(*kept, *tokens)

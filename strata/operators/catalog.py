@@ -63,6 +63,9 @@ def register_table(
         return False
     database = name.rsplit(".", 1)[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    if spark.catalog.tableExists(name) and table_location(spark, name) != path.rstrip("/"):
+        # The output moved: register the table again over its new folder.
+        spark.sql(f"DROP TABLE {_quote(name)}")
     if not spark.catalog.tableExists(name):
         data = [f for f in schema.fields if f.name not in partition_by]
         parts = [schema[p] for p in partition_by]
@@ -77,6 +80,18 @@ def register_table(
     return True
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """The folder a table is stored in, without the file-system scheme."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()
+    if not rows:
+        return None
+    location = rows[0].data_type
+    for scheme in ("file://", "file:"):
+        if location.startswith(scheme):
+            location = location[len(scheme):]
+    return location.rstrip("/")
+
+
 def evolve_table(spark: SparkSession, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
     """Add to ``name`` the data columns of ``df`` it lacks; never drop or retype.
 
@@ -110,12 +125,24 @@ def table_columns(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string")
 
 
-def table_replace(df: DataFrame, name: str, partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
-    """Create or replace a named table's rows, schema and partitioning together."""
+def table_replace(
+    df: DataFrame,
+    name: str,
+    partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
+    path: str | None = None,
+) -> None:
+    """Create or replace a named table's rows, schema and partitioning together.
+
+    With ``path`` the table is external, stored at that folder.
+    """
     database = name.rsplit(".", 1)[0] if "." in name else None
     if database:
         df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
-    df.write.format(fmt).mode("overwrite").partitionBy(*partition_by).saveAsTable(name)
+    writer = df.write.format(fmt).mode("overwrite").partitionBy(*partition_by)
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
 
 
 def table_overwrite_partitions(df: DataFrame, name: str) -> None:

@@ -95,7 +95,7 @@ def sanitize_columns(df: DataFrame) -> DataFrame:
 
 # Accented lower-case letters folded to their base letter when normalising headers.
 _FOLD_FROM = "çãáàâéêèíîìóõôòúùû"
-_FOLD_TO = "caaaaeeeiiiooooouuu"
+_FOLD_TO = "caaaaeeeiiioooouuu"
 
 
 def normalized_name(name: str) -> str:

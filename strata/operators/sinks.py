@@ -7,8 +7,11 @@ file count is asked for: no sink funnels a table through one task.
 
 from __future__ import annotations
 
+import io
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+
+import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,3 +138,24 @@ def file_manifest(spark: SparkSession, table_path: str, manifest_path: str, fmt:
     files = live_files(spark, table_path, fmt)
     files.write.mode("overwrite").text(manifest_path)
     return spark.read.text(manifest_path).select(F.col("value").alias("file_path"))
+
+
+def describe_parquet_files(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, rows, codec`` of each Parquet data file under ``path``, from its footer.
+
+    Footers are read on the executors; only the small per-file summary moves.
+    """
+
+    def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.parquet as pq
+
+        for pdf in batches:
+            out = []
+            for file_path, content in zip(pdf["path"], pdf["content"]):
+                meta = pq.ParquetFile(io.BytesIO(bytes(content))).metadata
+                codec = meta.row_group(0).column(0).compression if meta.num_row_groups else None
+                out.append((file_path, meta.num_rows, codec))
+            yield pd.DataFrame(out, columns=["file_path", "rows", "codec"])
+
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+    return files.select("path", "content").mapInPandas(footers, "file_path string, rows long, codec string")

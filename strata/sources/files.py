@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.columns import batch_from_path
 from strata.operators.partitions import partition_dir
 
 
@@ -90,3 +91,13 @@ def scan_multidelim(
             is_header = term if is_header is None else is_header & term
         df = df.where(~is_header)
     return df
+
+
+def scan_with_batch_from_path(spark: SparkSession, path: str, label: str, fmt: str = "parquet") -> DataFrame:
+    """Every file under ``path``; the label comes from each file's ``label=value`` folder.
+
+    Files directly under ``path`` get ''. A label column stored in the files is
+    kept as stored.
+    """
+    df = spark.read.format(fmt).option("recursiveFileLookup", "true").load(path)
+    return batch_from_path(df, label)
