@@ -37,7 +37,8 @@ class FormatPreservingCipher:
     def __init__(self, key: str):
         if not key:
             raise ValueError("a token key is required")
-        self._key = key.encode("utf-8")
+        self._mac = hmac.new(key.encode("utf-8"), digestmod=hashlib.sha256)
+        self._index = {DIGITS: {ch: i for i, ch in enumerate(DIGITS)}, PRINTABLE: {ch: i for i, ch in enumerate(PRINTABLE)}}
 
     def _round(self, alphabet: str, length: int, i: int, half: str, modulus: int) -> int:
         msg = f"{len(alphabet)}|{length}|{i}|".encode() + half.encode("utf-8")
@@ -45,19 +46,24 @@ class FormatPreservingCipher:
         stream = b""
         block = 0
         while len(stream) < need:
-            stream += hmac.new(self._key, msg + block.to_bytes(4, "big"), hashlib.sha256).digest()
+            mac = self._mac.copy()
+            mac.update(msg + block.to_bytes(4, "big"))
+            stream += mac.digest()
             block += 1
         return int.from_bytes(stream, "big") % modulus
 
-    @staticmethod
-    def _num(s: str, alphabet: str) -> int:
-        radix, n = len(alphabet), 0
+    def _num(self, s: str, alphabet: str) -> int:
+        if alphabet is DIGITS:
+            return int(s) if s else 0
+        index, radix, n = self._index[alphabet], len(alphabet), 0
         for ch in s:
-            n = n * radix + alphabet.index(ch)
+            n = n * radix + index[ch]
         return n
 
     @staticmethod
     def _str(n: int, width: int, alphabet: str) -> str:
+        if alphabet is DIGITS:
+            return str(n).zfill(width) if width else ""
         radix, out = len(alphabet), []
         for _ in range(width):
             n, r = divmod(n, radix)
@@ -112,11 +118,12 @@ class FormatPreservingCipher:
 
 
 def _udf(key: str, inverse: bool):
-    cipher = FormatPreservingCipher(key)
-    fn = cipher.decrypt if inverse else cipher.encrypt
+    FormatPreservingCipher(key)  # fail on the driver, before running, on a missing key
 
     @F.pandas_udf("string")
     def apply(values: pd.Series) -> pd.Series:
+        cipher = FormatPreservingCipher(key)
+        fn = cipher.decrypt if inverse else cipher.encrypt
         memo: dict[str, str | None] = {}
         out = []
         for v in values:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import ciphers, fpe
 from strata.functions.masking import Domain, MaskField, hash_mask, mask_table
+from strata.session import spread
 from strata.sources.files import read_table
 
 TABLE = "student_contracts"
@@ -86,7 +87,7 @@ def sample_cipher_key() -> bytes:
 def encryption_job(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
     """Person document encrypted in ``mode`` and restored by the inverse."""
     key = sample_cipher_key()
-    df = _contracts(spark, tables_dir).select(
+    df = spread(_contracts(spark, tables_dir)).select(
         "COD_CONTRATO", "execution_ts", ciphers.encrypt(F.col("COD_CPFCGC_PES"), mode, key).alias("token")
     )
     return df.select("*", ciphers.decrypt(F.col("token"), mode, key).alias("restored"))
@@ -119,7 +120,7 @@ def encrypt_deterministic_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def tokenize_format_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Format-preserving tokens of the person document and e-mail, with inverses."""
     key = SAMPLE_TOKEN_KEY
-    df = _contracts(spark, tables_dir).select(
+    df = spread(_contracts(spark, tables_dir)).select(
         "COD_CONTRATO",
         "execution_ts",
         fpe.tokenize(F.col("COD_CPFCGC_PES"), key).alias("doc_token"),
@@ -142,7 +143,7 @@ PREFIX_LENGTH = 6
 def tokenize_prefix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of the first six characters of the person document, tail kept clear."""
     key = SAMPLE_TOKEN_KEY
-    df = _contracts(spark, tables_dir).select(
+    df = spread(_contracts(spark, tables_dir)).select(
         "COD_CONTRATO",
         "execution_ts",
         fpe.tokenize_prefix(F.col("COD_CPFCGC_PES"), key, PREFIX_LENGTH).alias("token"),

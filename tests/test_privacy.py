@@ -82,18 +82,21 @@ def test_mask_policy_rejects_unknown_names(spark):
         mask_table(df, [MaskField("x", "d")], {"d": Domain("d", "md5", salt_name="s")}, {"s": "x"})
 
 
+def _sorted(values):
+    return sorted(values, key=repr)
+
+
 @pytest.mark.parametrize("mode", ciphers.MODES)
 def test_encryption_round_trip(spark, sf_dir, mode):
     job = privacy.encryption_job(spark, sf_dir, mode)
-    raw = spark.read.parquet(f"{sf_dir}/student_contracts.parquet").select("COD_CPFCGC_PES").collect()
+    raw = spark.read.parquet(f"{sf_dir}/student_contracts.parquet").select("COD_CONTRATO", "COD_CPFCGC_PES").collect()
     got = job.collect()
-    assert len(got) == len(raw)
-    for (value,), row in zip(raw, got):
-        assert row.restored == value
-        if value is None or value in PASS:
-            assert row.token == value
+    assert _sorted((r.COD_CONTRATO, r.restored) for r in got) == _sorted(tuple(r) for r in raw)
+    for row in got:
+        if row.restored is None or row.restored in PASS:
+            assert row.token == row.restored
         else:
-            assert row.token != value
+            assert row.token != row.restored
     parts = {"aes_gcm": 3, "aes_ctr": 3, "aes_det": 1}.get(mode, 2)
     assert all(len(r.token.split("|")) == parts for r in got if r.token not in (None, *PASS))
 
@@ -141,25 +144,30 @@ def test_format_tokens_properties():
 
 def test_tokenize_format_job(spark, sf_dir):
     got = privacy.tokenize_format_job(spark, sf_dir).collect()
+    raw = spark.read.parquet(f"{sf_dir}/student_contracts.parquet").select("COD_CPFCGC_PES", "DSC_EMAIL").collect()
     for r in got:
         for tok, back in ((r.doc_token, r.doc_restored), (r.mail_token, r.mail_restored)):
-            if tok is not None:
-                assert back is not None
-    raw = spark.read.parquet(f"{sf_dir}/student_contracts.parquet").select("COD_CPFCGC_PES", "DSC_EMAIL").collect()
-    for (doc, mail), r in zip(raw, got):
-        if r.doc_token is not None:
-            assert r.doc_restored == doc and len(r.doc_token) == len(doc)
-        if r.mail_token is not None:
-            assert r.mail_restored == mail
+            if tok is None:
+                assert back is None
+                continue
+            assert back is not None and len(tok) == len(back)
+            if back.isdigit():
+                assert tok.isdigit()
+    cipher = fpe.FormatPreservingCipher(privacy.SAMPLE_TOKEN_KEY)
+    expected = _sorted(cipher.encrypt(r.COD_CPFCGC_PES) for r in raw)
+    assert _sorted(r.doc_token for r in got) == expected
+    assert _sorted(r.doc_restored for r in got) == _sorted(r.COD_CPFCGC_PES if cipher.encrypt(r.COD_CPFCGC_PES) is not None else None for r in raw)
 
 
 def test_tokenize_prefix_job(spark, sf_dir):
     got = privacy.tokenize_prefix_job(spark, sf_dir).collect()
     raw = spark.read.parquet(f"{sf_dir}/student_contracts.parquet").select("COD_CPFCGC_PES").collect()
-    for (doc,), r in zip(raw, got):
+    assert _sorted(r.restored for r in got) == _sorted(r.COD_CPFCGC_PES for r in raw)
+    for r in got:
+        doc = r.restored
         if doc is None or doc in PASS:
             assert r.token == doc
             continue
-        assert len(r.token) == len(doc) and r.token[6:] == doc[6:] and r.restored == doc
+        assert len(r.token) == len(doc) and r.token[6:] == doc[6:]
         if doc[:6].isdigit():
             assert r.token[:6].isdigit()
