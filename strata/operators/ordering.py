@@ -87,7 +87,11 @@ def pick_first(
     sort_fields = [order_key(df, o).alias(f"k{i}") for i, o in enumerate(criteria)]
     row = F.struct(*[F.col(c) for c in columns]).alias("row")
     best = F.min(F.struct(*sort_fields, row)).alias("best")
-    return df.groupBy(*keys).agg(best).select(*[F.col("best.row")[c].alias(c) for c in columns])
+    # Key columns come straight from the grouping, so the result keeps its hash
+    # partitioning by key and a following join on the key needs no new shuffle.
+    return df.groupBy(*keys).agg(best).select(
+        *[F.col(c) if c in keys else F.col("best.row")[c].alias(c) for c in columns]
+    )
 
 
 def first_values(
