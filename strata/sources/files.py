@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +13,16 @@ from strata.operators.columns import batch_from_path
 from strata.operators.partitions import partition_dir
 
 
+def load_or_missing(reader, path: str) -> DataFrame:
+    """``reader.load(path)``; a missing path or one with no data files is FileNotFoundError."""
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise FileNotFoundError(f"no data files under {path}") from error
+        raise
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -33,7 +44,7 @@ def scan_files(
     reader = spark.read.format(fmt).options(**dict(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.load(path)
+    df = load_or_missing(reader, path)
     if not df.inputFiles():
         raise FileNotFoundError(f"no data files under {path}")
     return df

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.sinks import write_batch
-from strata.sources.files import scan_batch
+from strata.sources.files import load_or_missing, scan_batch
 
 
 def _any_case_suffix(suffix: str) -> str:
@@ -17,12 +17,8 @@ def read_staged(spark: SparkSession, stage: str, fmt: str) -> DataFrame:
 
     Other files are ignored. An empty stage is an error.
     """
-    df = (
-        spark.read.format(fmt)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", _any_case_suffix(fmt))
-        .load(stage)
-    )
+    reader = spark.read.format(fmt).option("recursiveFileLookup", "true").option("pathGlobFilter", _any_case_suffix(fmt))
+    df = load_or_missing(reader, stage)
     if not df.inputFiles():
         raise FileNotFoundError(f"no {fmt} files staged under {stage}")
     return df
