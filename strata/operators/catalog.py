@@ -80,6 +80,22 @@ def register_table(
     return True
 
 
+def publish_table(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    name: str | None = None,
+    partition_by: Sequence[str] = (),
+    fmt: str = "parquet",
+) -> DataFrame:
+    """Replace the output at ``path`` with ``df``, register it, and read it back."""
+    from strata.operators.sinks import write_replace
+
+    write_replace(df, path, partition_by, fmt)
+    register_table(spark, name, path, df.schema, partition_by, fmt)
+    return spark.read.format(fmt).schema(df.schema).load(path).select(*df.columns)
+
+
 def table_location(spark: SparkSession, name: str) -> str | None:
     """The folder a table is stored in, without the file-system scheme."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where("col_name = 'Location'").collect()

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from strata.operators.batches import latest_snapshot
 from strata.operators.catalog import register_table
 from strata.operators.columns import conform
-from strata.operators.sinks import write_batch
-from strata.sources.files import read_table, scan_batch
+from strata.operators.sinks import write_batch, write_partitions
+from strata.sources.files import read_partitioned, read_table, scan_batch
 
 LABEL = "execution_ts"
 
@@ -262,3 +262,45 @@ def run_billing_batch(
         integrate_batch(spark, roots["landing"], roots["integration"], kind, batch, table)
     fact_table = f"{dbs['business']}.billing_fact" if "business" in dbs else None
     return build_fact_batch(spark, roots["integration"], roots["business"], batch, fact_table)
+
+
+def publish_snapshot(
+    spark: SparkSession,
+    landing: DataFrame,
+    integration_path: str,
+    kind: str,
+    table_name: str | None = None,
+) -> DataFrame:
+    """Type the latest landing batch B into its integration folder as batch B.
+
+    The write replaces only the batch present in the rows (batch B), the table
+    is registered with its partitions recovered, and batch B is returned as
+    read back from the integration folder.
+    """
+    result = snapshot(landing, kind)
+    write_partitions(result, integration_path, [LABEL])
+    register_table(spark, table_name, integration_path, result.schema, [LABEL])
+    return latest_snapshot(read_partitioned(spark, integration_path, [LABEL]), LABEL).select(*result.columns)
+
+
+def publish_fact_from_latest(
+    spark: SparkSession,
+    integration_root: str,
+    business_path: str,
+    run_id: str,
+    table_name: str | None = None,
+) -> DataFrame:
+    """Build the fact from the latest batch of each integration input and publish it.
+
+    Each integration folder is read through its latest batch only: the batch
+    filter is a scalar subquery that prunes the other batch folders at run time.
+    """
+    root = integration_root.rstrip("/")
+    current = {
+        kind: latest_snapshot(read_partitioned(spark, f"{root}/{kind}", [LABEL]), LABEL)
+        for kind in ("invoice", "credit_line", "credit_note")
+    }
+    fact = billing_fact(current["invoice"], current["credit_line"], current["credit_note"], run_id)
+    write_batch(fact, business_path, LABEL, run_id)
+    register_table(spark, table_name, business_path, fact.schema, [LABEL])
+    return scan_batch(spark, business_path, LABEL, run_id)
