@@ -187,7 +187,7 @@ def billing_fact_job(spark: SparkSession, tables_dir: str, run_id: str = DEFAULT
     )
 
 
-def publish_snapshot(
+def write_snapshot_batch(
     spark: SparkSession,
     result: DataFrame,
     integration_root: str,
@@ -215,7 +215,7 @@ def integrate_batch(
     """
     landing = scan_batch(spark, f"{landing_root.rstrip('/')}/{kind}", LABEL, batch)
     result = conform(landing, CONTRACTS[kind])
-    publish_snapshot(spark, result, integration_root, kind, batch, table_name)
+    write_snapshot_batch(spark, result, integration_root, kind, batch, table_name)
     return scan_batch(spark, f"{integration_root.rstrip('/')}/{kind}", LABEL, batch)
 
 
