@@ -7,7 +7,6 @@ file count is asked for: no sink funnels a table through one task.
 
 from __future__ import annotations
 
-import io
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -143,19 +142,23 @@ def file_manifest(spark: SparkSession, table_path: str, manifest_path: str, fmt:
 def describe_parquet_files(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, rows, codec`` of each Parquet data file under ``path``, from its footer.
 
-    Footers are read on the executors; only the small per-file summary moves.
+    Only file paths are listed through Spark (file contents are not read into
+    rows); each task opens its files and reads just the footers.
     """
 
     def footers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
         for pdf in batches:
             out = []
-            for file_path, content in zip(pdf["path"], pdf["content"]):
-                meta = pq.ParquetFile(io.BytesIO(bytes(content))).metadata
+            for file_path in pdf["path"]:
+                fs, inner = pafs.FileSystem.from_uri(file_path)
+                with fs.open_input_file(inner) as handle:
+                    meta = pq.ParquetFile(handle).metadata
                 codec = meta.row_group(0).column(0).compression if meta.num_row_groups else None
                 out.append((file_path, meta.num_rows, codec))
             yield pd.DataFrame(out, columns=["file_path", "rows", "codec"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
-    return files.select("path", "content").mapInPandas(footers, "file_path string, rows long, codec string")
+    return files.select("path").mapInPandas(footers, "file_path string, rows long, codec string")
