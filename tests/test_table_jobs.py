@@ -3,7 +3,7 @@
 import pytest
 from conftest import assert_same_rows
 
-from strata.plans import billing, contracts, history, portfolio, renewal
+from strata.plans import billing, cashflow, contracts, history, portfolio, renewal
 from strata.sqlfiles import sql_text
 
 CASES = [
@@ -22,6 +22,8 @@ CASES = [
     (history.reason_list_job, history, "reason_list"),
     (renewal.renewal_dimension_job, renewal, "renewal_dimension"),
     (renewal.title_periods_job, renewal, "title_periods"),
+    (portfolio.masked_portfolio_job, portfolio, "masked_portfolio"),
+    (cashflow.cash_flow_mart_job, cashflow, "cash_flow_mart"),
 ]
 
 
