@@ -11,7 +11,7 @@ lets each job's merge read and append only its own partition.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from strata.operators.ordering import first_values
 from strata.operators.partitions import partition_dir
+from strata.session import materialize
 
 
 def vault_pairs(
@@ -156,3 +157,52 @@ def reidentify(
             *[F.col(f"__clear{i}").alias(c) if c == column else F.col(c) for c in out.columns]
         )
     return out
+
+
+def mask_and_record(
+    df: DataFrame,
+    fields: Sequence,
+    domains: Mapping,
+    salts: Mapping[str, str],
+    vault_root: str,
+    log_root: str,
+    job: str,
+    run_id: str,
+    vault_fields: Sequence[str],
+    at: dt.datetime | None = None,
+    keep_only_log: bool = False,
+) -> DataFrame:
+    """Mask ``df`` by policy after recording the vault pairs of ``vault_fields``.
+
+    The pairs are appended to each domain's log under ``run_id`` and, unless
+    ``keep_only_log``, merged into the domain's vault, before the masked rows
+    are returned for writing. The output has the layout of ``mask_table``. For
+    randomised ciphers the tokens are checkpointed once so the vault and the
+    output hold the same tokens even if a task is retried.
+    """
+    from strata.functions.masking import CIPHER_TYPES, mask_expr, validate_policy
+
+    validate_policy(fields, domains, salts)
+    spark = df.sparkSession
+    active = [f for f in fields if f.active]
+    by_name = {f.name: f for f in active}
+    tokens = {
+        f"__token_{n}": mask_expr(F.col(n), domains[by_name[n].domain], salts, by_name[n].pattern) for n in vault_fields
+    }
+    wide = df.withColumns(tokens)
+    if any(domains[by_name[n].domain].mask_type in CIPHER_TYPES for n in vault_fields):
+        wide = materialize(wide)
+    when = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    for n in vault_fields:
+        domain = domains[by_name[n].domain]
+        pairs = vault_pairs(wide, n, f"__token_{n}", domain.field_alias, domain.mask_field_alias)
+        vault_log(pairs, f"{log_root.rstrip('/')}/{domain.name}", job, run_id, when)
+        if not keep_only_log:
+            vault_merge(spark, pairs, f"{vault_root.rstrip('/')}/{domain.name}")
+    masked_names = {f.name for f in active}
+    kept = [F.col(c) for c in df.columns if c not in masked_names]
+    out = [
+        (F.col(f"__token_{f.name}") if f.name in vault_fields else mask_expr(F.col(f.name), domains[f.domain], salts, f.pattern)).alias(f.output_name)
+        for f in active
+    ]
+    return wide.select(*kept, *out)

@@ -9,64 +9,19 @@ replayed micro-batch adds neither rows nor pairs.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.functions.masking import CIPHER_TYPES, Domain, MaskField, mask_expr, validate_policy
+from strata.functions.masking import Domain, MaskField, validate_policy
 from strata.operators.partitions import partition_dir
-from strata.operators.vault import vault_log, vault_merge, vault_pairs
-from strata.session import materialize
+from strata.operators.vault import mask_and_record
 
 BATCH_LABEL = "stream_batch"
 
 
-def mask_batch_with_vault(
-    batch: DataFrame,
-    batch_id: str,
-    fields: Sequence[MaskField],
-    domains: Mapping[str, Domain],
-    salts: Mapping[str, str],
-    vault_root: str,
-    log_root: str,
-    job: str,
-    vault_fields: Sequence[str],
-) -> DataFrame:
-    """Log and merge the vault pairs of ``vault_fields``, then return the masked batch.
-
-    The output has the layout of ``mask_table``; the tokens of vault fields are
-    computed once and feed both the vault and the output.
-    """
-    spark = batch.sparkSession
-    active = [f for f in fields if f.active]
-    by_name = {f.name: f for f in active}
-    tokens = {
-        f"__token_{n}": mask_expr(F.col(n), domains[by_name[n].domain], salts, by_name[n].pattern)
-        for n in vault_fields
-    }
-    wide = batch.withColumns(tokens)
-    if any(domains[by_name[n].domain].mask_type in CIPHER_TYPES for n in vault_fields):
-        # Random IVs must not be drawn again for the output.
-        wide = materialize(wide)
-    at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    for n in vault_fields:
-        domain = domains[by_name[n].domain]
-        pairs = vault_pairs(wide, n, f"__token_{n}", domain.field_alias, domain.mask_field_alias)
-        vault_log(pairs, f"{log_root.rstrip('/')}/{domain.name}", job, batch_id, at)
-        vault_merge(spark, pairs, f"{vault_root.rstrip('/')}/{domain.name}")
-    masked_names = {f.name for f in active}
-    kept = [F.col(c) for c in batch.columns if c not in masked_names]
-    out = [
-        (F.col(f"__token_{f.name}") if f.name in vault_fields else mask_expr(F.col(f.name), domains[f.domain], salts, f.pattern)).alias(f.output_name)
-        for f in active
-    ]
-    return wide.select(*kept, *out)
-
-
 def start_mask_stream(
     spark: SparkSession,
     source: str,
@@ -82,13 +37,15 @@ def start_mask_stream(
     vault_fields: Sequence[str] = (),
     fmt: str = "parquet",
     max_files_per_trigger: int | None = 1,
+    keep_only_log: bool = False,
 ) -> StreamingQuery:
     """Start masking files arriving in ``source``; one output folder per micro-batch."""
     validate_policy(fields, domains, salts)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        masked = mask_batch_with_vault(
-            batch, str(batch_id), fields, domains, salts, vault_root, log_root, job, vault_fields
+        masked = mask_and_record(
+            batch, fields, domains, salts, vault_root, log_root, job, str(batch_id), vault_fields,
+            keep_only_log=keep_only_log,
         )
         masked.write.mode("overwrite").parquet(partition_dir(target, BATCH_LABEL, str(batch_id)))
 

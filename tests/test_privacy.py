@@ -171,3 +171,44 @@ def test_tokenize_prefix_job(spark, sf_dir):
         assert len(r.token) == len(doc) and r.token[6:] == doc[6:]
         if doc[:6].isdigit():
             assert r.token[:6].isdigit()
+
+
+def test_non_text_values_hash_their_spark_text(spark):
+    df = spark.createDataFrame([(True, 12, 1.5)], "b boolean, n int, d double")
+    row = df.select(*[hash_mask(F.col(c), "sha256", "s").alias(c) for c in df.columns]).first()
+    assert row.b == hashlib.sha256(b"strue").hexdigest()
+    assert row.n == hashlib.sha256(b"s12").hexdigest()
+    assert row.d == hashlib.sha256(b"s1.5").hexdigest()
+
+
+def test_mask_name_equal_to_field_masks_in_place(spark):
+    df = spark.createDataFrame([("a", "x")], "k string, v string")
+    out = mask_table(df, [MaskField("v", "d", mask_name="v", keep_mask_name=True)], {"d": Domain("d", "sha256", salt_name="s")}, {"s": "salt"})
+    assert out.columns == ["k", "v"] and out.first().v == hashlib.sha256(b"saltx").hexdigest()
+
+
+def test_log_only_masking_skips_the_vault(spark, scratch_dir):
+    import os
+
+    from strata.operators.vault import mask_and_record
+
+    # Made-up documents.
+    df = spark.createDataFrame([("111", "a"), ("222", "b")], "doc string, other string")
+    domains = {"dom": Domain("dom", "sha256", salt_name="s")}
+    fields = [MaskField("doc", "dom")]
+    out = mask_and_record(df, fields, domains, {"s": "made-up"}, f"{scratch_dir}/vault", f"{scratch_dir}/log", "job", "r1", ["doc"], keep_only_log=True)
+    assert out.count() == 2 and out.columns == ["other", "doc"]
+    assert os.path.isdir(f"{scratch_dir}/log/dom") and not os.path.exists(f"{scratch_dir}/vault/dom")
+    mask_and_record(df, fields, domains, {"s": "made-up"}, f"{scratch_dir}/vault", f"{scratch_dir}/log", "job", "r1", ["doc"])
+    assert spark.read.parquet(f"{scratch_dir}/vault/dom").count() == 2
+
+
+def test_random_tokens_agree_between_vault_and_output(spark, scratch_dir):
+    from strata.operators.vault import mask_and_record
+
+    # Made-up documents and passphrase.
+    df = spark.createDataFrame([("111",), ("222",), ("111",)], "doc string")
+    domains = {"dom": Domain("dom", "aes_gcm", salt_name="s", secret="0123456789abcdef")}
+    out = mask_and_record(df, [MaskField("doc", "dom")], domains, {"s": "made-up"}, f"{scratch_dir}/vault", f"{scratch_dir}/log", "job", "r1", ["doc"])
+    vault = spark.read.parquet(f"{scratch_dir}/vault/dom")
+    assert {r.doc for r in out.collect()} <= {r.TOKEN for r in vault.collect()}
