@@ -7,7 +7,7 @@ from strata.operators.dedup import dedup_cascade
 from strata.operators.joins import Lookup, enrich, join_derived_key, match_lookup, rekey_lookup
 from strata.operators.merge import merge_evolving
 from strata.operators.ordering import asc
-from strata.plans.jobs import InputSpec, Job, OutputSpec, passthrough, run_job
+from strata.plans.jobs import InputSpec, Job, OutputSpec, job_from_config, passthrough, run_job
 
 # Made-up contracts (contract, person) and lookups.
 CONTRACTS = [("c1", "p1"), ("c2", "p1"), ("c3", "p2"), ("c4", None)]
@@ -89,3 +89,17 @@ def test_configured_job_refuses_inactive_and_stamps_the_run(spark, scratch_dir,
         raise AssertionError("an inactive job ran")
     except RuntimeError:
         pass
+
+
+def test_job_from_config_runs_and_restores_options(spark, scratch_dir, sf_dir):
+    config = {
+        "name": "regions",
+        "inputs": [{"alias": "regions", "path": f"{sf_dir}/region.parquet", "partitions": 3}],
+        "transform": "strata.plans.jobs:passthrough",
+        "output": {"path": f"{scratch_dir}/cfg", "mode": "replace"},
+        "spark_options": {"spark.sql.shuffle.partitions": "3"},
+    }
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = run_job(spark, job_from_config(config), "20240101T000000")
+    assert out.count() == spark.read.parquet(f"{sf_dir}/region.parquet").count()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
