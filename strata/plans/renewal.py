@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from strata.functions.rules import classify_prefix_expr
 from strata.functions.text import period_label
 from strata.operators.batches import filter_current_period
+from strata.operators.joins import join_derived_key
 from strata.sources.files import read_table
 
 TITLE_COLUMNS = (
@@ -56,9 +57,11 @@ def cycles_table(spark: SparkSession, cycles: Sequence[tuple] = DEFAULT_CYCLES)
 def renewal_dimension(titles: DataFrame, cycles: DataFrame, as_of: dt.date) -> DataFrame:
     """One row per kept title: its ten columns, ``SISTEMA`` and ``NOM_CICLO``."""
     kept = filter_current_period(titles.select(*TITLE_COLUMNS), RENEWAL_FILTER, "NUM_ANO_COMPETENCIA", as_of)
-    tagged = kept.select("*", classify_prefix_expr("COD_CONTRATO_ORI", SYSTEM_PREFIXES, "").alias("SISTEMA"))
-    cycle = F.broadcast(cycles.select("NOM_CICLO"))
-    joined = tagged.join(cycle, tagged["SISTEMA"] == cycle["NOM_CICLO"], "left")
+    system = classify_prefix_expr("COD_CONTRATO_ORI", SYSTEM_PREFIXES, "")
+    tagged = kept.select("*", system.alias("SISTEMA"))
+    joined = join_derived_key(
+        tagged, F.broadcast(cycles), tagged["SISTEMA"], "NOM_CICLO", drop=["NOM_SISTEMA", "NUM_ANO", "NUM_SEMESTRE", "DAT_INICIO_REMAT"]
+    )
     return joined.select(*TITLE_COLUMNS, "SISTEMA", "NOM_CICLO")
 
 
