@@ -23,6 +23,24 @@ def load_or_missing(reader, path: str) -> DataFrame:
         raise
 
 
+# Listing options that also apply when checking a path for data files.
+_LISTING_OPTIONS = ("recursiveFileLookup", "pathGlobFilter", "modifiedBefore", "modifiedAfter")
+# Formats whose schema is fixed, so an empty path does not fail schema inference.
+_FIXED_SCHEMA_FORMATS = ("text", "binaryFile")
+
+
+def has_data_files(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> bool:
+    """Whether ``path`` holds at least one data file (a one-row listing job, no data read)."""
+    listing_options = {k: v for k, v in dict(options or {}).items() if k in _LISTING_OPTIONS}
+    try:
+        listing = spark.read.format("binaryFile").options(**listing_options).load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return listing.select("path").limit(1).count() > 0
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
@@ -45,7 +63,8 @@ def scan_files(
     if schema is not None:
         reader = reader.schema(schema)
     df = load_or_missing(reader, path)
-    if not df.inputFiles():
+    # Formats that infer a schema already fail on an empty path.
+    if (schema is not None or fmt in _FIXED_SCHEMA_FORMATS) and not has_data_files(spark, path, options):
         raise FileNotFoundError(f"no data files under {path}")
     return df
 

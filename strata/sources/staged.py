@@ -15,13 +15,11 @@ def _any_case_suffix(suffix: str) -> str:
 def read_staged(spark: SparkSession, stage: str, fmt: str) -> DataFrame:
     """Every file under ``stage`` (nested folders too) whose name ends in ``fmt``, in any case.
 
-    Other files are ignored. An empty stage is an error.
+    Other files are ignored. An empty stage is an error (schema inference
+    finds no file).
     """
     reader = spark.read.format(fmt).option("recursiveFileLookup", "true").option("pathGlobFilter", _any_case_suffix(fmt))
-    df = load_or_missing(reader, stage)
-    if not df.inputFiles():
-        raise FileNotFoundError(f"no {fmt} files staged under {stage}")
-    return df
+    return load_or_missing(reader, stage)
 
 
 def ingest_staged(
