@@ -68,7 +68,7 @@ def test_flags_and_prefixes(spark):
     assert [tuple(r) for r in out.collect()] == [("SIM", "OLIMPO"), ("NAO", "COLABORAR"), ("NAO", ""), ("NAO", "")]
 
 
-def _repair_reference(text):
+def _repair_by_scan(text):
     """Scan left to right; rewrite bare True/False outside quotes."""
     if text is None:
         return None
@@ -114,10 +114,10 @@ def test_repair_json_booleans_matches_scan(spark, sf_dir):
     ]
     df = spark.createDataFrame([(t,) for t in made_up], "t string")
     got = [r.o for r in df.select(repair_json_booleans_expr(F.col("t")).alias("o")).collect()]
-    assert got == [_repair_reference(t) for t in made_up]
+    assert got == [_repair_by_scan(t) for t in made_up]
     real = spark.read.parquet(f"{sf_dir}/student_contracts.parquet").select("DSC_DADOS_EXTRAS")
     rows = real.select("DSC_DADOS_EXTRAS", repair_json_booleans_expr(F.col("DSC_DADOS_EXTRAS")).alias("o")).collect()
-    assert all(r.o == _repair_reference(r.DSC_DADOS_EXTRAS) for r in rows)
+    assert all(r.o == _repair_by_scan(r.DSC_DADOS_EXTRAS) for r in rows)
 
 
 def _brute_pick(rows, key_idx, order):
