@@ -8,6 +8,8 @@ paths in ``_metadata.file_path`` are URIs, which escape the '%' once more.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,3 +35,13 @@ def decode_path_value(c: Column, twice: bool = False) -> Column:
     """Decode a partition value taken from a folder name (or from a file URI)."""
     once = _percent_decode(c)
     return _percent_decode(once) if twice else once
+
+
+# Folder name Spark uses for a NULL partition value.
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_path(root: str, columns: Sequence[str], values: Sequence[object]) -> str:
+    """The folder of one partition (several levels), NULL values included."""
+    parts = [f"{k}={HIVE_NULL if v is None else escape_partition_value(str(v))}" for k, v in zip(columns, values)]
+    return "/".join([root.rstrip("/"), *parts])

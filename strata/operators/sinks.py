@@ -12,11 +12,12 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.columns import stamp_batch
-from strata.operators.partitions import partition_dir
+from strata.operators.partitions import escape_partition_value, partition_dir, partition_path
 
 log = logging.getLogger(__name__)
 
@@ -75,11 +76,23 @@ def write_batch(
     A rerun replaces its own batch and leaves other batches alone. With no other
     partition key the batch folder is replaced as a whole, so a rerun with no
     rows leaves the batch empty. With other keys, the (key, batch) partitions
-    present in ``df`` are replaced.
+    present in ``df`` are replaced and the batch's other partitions, left from
+    an earlier run, are emptied.
     """
     stamped = stamp_batch(df, label, batch)
     if partition_by:
+        spark = df.sparkSession
+        stored = _batch_partitions(spark, path, partition_by, label, batch, stamped.schema, fmt)
+        written: set[tuple] = set()
+        if stored:
+            # Only a rerun pays for listing the new rows' partitions.
+            written = {tuple(r) for r in stamped.select(*partition_by).distinct().collect()}
         write_partitions(stamped, path, [*partition_by, label], fmt, options)
+        data_schema = stamped.drop(*partition_by, label).schema
+        for values in stored - written:
+            spark.createDataFrame([], data_schema).write.format(fmt).mode("overwrite").save(
+                partition_path(path, [*partition_by, label], [*values, batch])
+            )
         return
     (
         _writer(stamped.drop(label), fmt, options)
@@ -88,6 +101,19 @@ def write_batch(
     )
 
 
+def _batch_partitions(spark: SparkSession, path: str, keys: Sequence[str], label: str, batch: str, schema, fmt: str) -> set[tuple]:
+    """Partition values of ``keys`` stored for one batch; reads partition values only."""
+    pattern = "/".join([path.rstrip("/"), *["*"] * len(keys), f"{label}={escape_partition_value(batch)}"])
+    try:
+        stored = spark.read.format(fmt).schema(schema).option("basePath", path).load(pattern)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return set()
+        raise
+    # One row per partition of the batch: bounded by the partition count.
+    return {tuple(r) for r in stored.select(*keys).distinct().collect()}
+
+
 def write_batch_inline(
     df: DataFrame,
     path: str,

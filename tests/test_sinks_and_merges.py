@@ -54,6 +54,17 @@ def test_empty_batch_rerun_empties_only_its_batch(spark, scratch_dir):
     assert sorted(tuple(r) for r in back.collect()) == [(1, "x", "20240101T000000"), (2, "y", "20240101T000000")]
 
 
+def test_batch_rerun_with_keys_replaces_the_whole_batch(spark, scratch_dir):
+    path = f"{scratch_dir}/keyed-batches"
+    rows = spark.createDataFrame([("01", 1), ("02", 2), (None, 3)], "branch string, id int")
+    write_batch(rows, path, "execution_ts", "b1", partition_by=["branch"])
+    write_batch(rows, path, "execution_ts", "b2", partition_by=["branch"])
+    write_batch(rows.where("branch = '01'"), path, "execution_ts", "b2", partition_by=["branch"])
+    back = spark.read.schema("id int, branch string, execution_ts string").parquet(path)
+    got = sorted((tuple(r) for r in back.select("branch", "id", "execution_ts").collect()), key=repr)
+    assert got == sorted([("01", 1, "b1"), ("02", 2, "b1"), (None, 3, "b1"), ("01", 1, "b2")], key=repr)
+
+
 def test_inline_batch_escapes_its_folder(spark, scratch_dir):
     path = f"{scratch_dir}/inline"
     batch = "2024-03-05 02:00:00"
@@ -82,6 +93,6 @@ def test_vault_keeps_pairs_of_every_run(spark, scratch_dir):
     masked = run1.unionByName(run2).select(hash_mask(F.col("doc"), "sha256", "made-up-salt").alias("doc"))
     back = reidentify(masked, [("doc", held, "CLEAR_VALUE", "TOKEN")])
     assert sorted(r.doc for r in back.collect()) == ["111", "222", "222", "333"]
-    other = spark.createDataFrame([("x", "y")], "CLEAR_VALUE string, TOKEN string, EXTRA string".replace(", EXTRA string", ""))
+    wider = spark.createDataFrame([("x", "y", 1)], "CLEAR_VALUE string, TOKEN string, EXTRA int")
     with pytest.raises(ValueError):
-        vault_merge(spark, other.withColumn("EXTRA", F.lit(1)), vault)
+        vault_merge(spark, wider, vault)
