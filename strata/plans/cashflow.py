@@ -1,17 +1,24 @@
-"""Cash-flow mart of tuition titles, built as SQL models.
+"""Cash-flow views of tuition titles: a monthly mart and receivables aging.
 
 A staging view gives each title its due and payment months; the mart sums, per
 month, the amount falling due, the amount received and the amount still open.
 Both are SQL models kept beside this module (``models/``) and materialised in
 order, the staging model as a view and the mart as a view or a table.
+
+Receivables aging groups the unpaid titles of each source system by how long
+they are overdue on a given date, for collection planning.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from strata.functions.rules import classify_prefix_expr
 from strata.operators.catalog import sql_model
 from strata.sources.files import read_table
 
@@ -27,3 +34,38 @@ def cash_flow_mart(spark: SparkSession, titles: DataFrame, mart_name: str = "mar
 
 def cash_flow_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cash_flow_mart(spark, read_table(spark, tables_dir, "tuition_titles"))
+
+
+# Overdue buckets: (label, largest number of days overdue), in order; the last is open-ended.
+AGING_BUCKETS = (("0-30", 30), ("31-60", 60), ("61-90", 90), ("91-180", 180), (">180", None))
+NOT_DUE = "A VENCER"
+AGING_AS_OF = dt.date(2024, 6, 30)
+
+
+def receivables_aging(titles: DataFrame, as_of: dt.date, prefixes) -> DataFrame:
+    """Unpaid titles per source system and overdue bucket on ``as_of``.
+
+    A title is open when it has no payment date; its open amount is its value
+    less any amount paid. Titles due after ``as_of`` fall in the not-due bucket.
+    Columns: SISTEMA, bucket, titles, open_amount.
+    """
+    open_titles = titles.where(F.col("DAT_PAGAMENTO").isNull())
+    days = F.datediff(F.lit(as_of), F.to_date("DAT_VENCIMENTO"))
+    bucket = F.when(days <= 0, F.lit(NOT_DUE))
+    for label, upper in AGING_BUCKETS:
+        bucket = bucket.when(days <= upper, F.lit(label)) if upper is not None else bucket.otherwise(F.lit(label))
+    amount = F.col("VLR_TITULO") - F.coalesce(F.col("VLR_PAGO"), F.lit(0).cast("decimal(19,6)"))
+    tagged = open_titles.select(
+        classify_prefix_expr("COD_CONTRATO_ORI", prefixes, "").alias("SISTEMA"),
+        bucket.alias("bucket"),
+        amount.alias("open_amount"),
+    )
+    return tagged.groupBy("SISTEMA", "bucket").agg(
+        F.count(F.lit(1)).alias("titles"), F.sum("open_amount").alias("open_amount")
+    )
+
+
+def receivables_aging_job(spark: SparkSession, tables_dir: str, as_of: dt.date = AGING_AS_OF) -> DataFrame:
+    from strata.plans.renewal import SYSTEM_PREFIXES
+
+    return receivables_aging(read_table(spark, tables_dir, "tuition_titles"), as_of, SYSTEM_PREFIXES)

@@ -24,6 +24,7 @@ CASES = [
     (renewal.title_periods_job, renewal, "title_periods"),
     (portfolio.masked_portfolio_job, portfolio, "masked_portfolio"),
     (cashflow.cash_flow_mart_job, cashflow, "cash_flow_mart"),
+    (cashflow.receivables_aging_job, cashflow, "receivables_aging"),
 ]
 
 
