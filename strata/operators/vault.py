@@ -165,7 +165,7 @@ def mask_and_record(
     domains: Mapping,
     salts: Mapping[str, str],
     vault_root: str,
-    log_root: str,
+    log_root: str | None,
     job: str,
     run_id: str,
     vault_fields: Sequence[str],
@@ -174,7 +174,8 @@ def mask_and_record(
 ) -> DataFrame:
     """Mask ``df`` by policy after recording the vault pairs of ``vault_fields``.
 
-    The pairs are appended to each domain's log under ``run_id`` and, unless
+    The pairs are appended to each domain's log (by default ``<vault>_bkp``)
+    under ``run_id`` and, unless
     ``keep_only_log``, merged into the domain's vault, before the masked rows
     are returned for writing. The output has the layout of ``mask_table``. For
     randomised ciphers the tokens are checkpointed once so the vault and the
@@ -193,6 +194,7 @@ def mask_and_record(
     if any(domains[by_name[n].domain].mask_type in CIPHER_TYPES for n in vault_fields):
         wide = materialize(wide)
     when = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    log_root = log_root or f"{vault_root.rstrip('/')}_bkp"
     for n in vault_fields:
         domain = domains[by_name[n].domain]
         pairs = vault_pairs(wide, n, f"__token_{n}", domain.field_alias, domain.mask_field_alias)

@@ -63,6 +63,11 @@ def test_merge_evolving_widens_and_keeps_missing_columns(spark, scratch_dir):
     out = merge_evolving(spark, path, changes, ["k"])
     assert out.columns == ["k", "v", "n", "extra"]
     assert sorted(tuple(r) for r in out.collect()) == [("k1", "a", 1, None), ("k2", "B", 2, "new"), ("k3", "C", None, "x")]
+    named = f"{scratch_dir}/integration/evolving"
+    merge_evolving(spark, named, spark.createDataFrame([("k1", "a")], "k string, v string"), ["k"], "evolve_integration.items")
+    merge_evolving(spark, named, spark.createDataFrame([("k2", 2)], "k string, n int"), ["k"], "evolve_integration.items")
+    assert spark.table("evolve_integration.items").columns == ["k", "v", "n"]
+    assert spark.table("evolve_integration.items").count() == 2
 
 
 def test_sql_models_in_order(spark):
