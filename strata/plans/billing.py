@@ -111,8 +111,8 @@ def billing_fact(invoices: DataFrame, lines: DataFrame, notes: DataFrame, run_id
     a line matches its note on branch and ``DocEntry``. Invoices without lines
     keep one row with NULL credit columns.
     """
-    i = invoices.select("COD_FILIAL", "DocEntry", "DocNum", "DocDate", "CardCode", "DocTotal", "CANCELED", "ObjType").distinct()
-    line = lines.select("COD_FILIAL", "DocEntry", "BaseEntry", "BaseType").distinct()
+    i = invoices.select("COD_FILIAL", "DocEntry", "DocNum", "DocDate", "CardCode", "DocTotal", "CANCELED", "ObjType")
+    line = lines.select("COD_FILIAL", "DocEntry", "BaseEntry", "BaseType")
     n = notes.select("COD_FILIAL", "DocEntry", "DocNum", "DocDate", "DocTotal", "CANCELED").distinct()
 
     i = i.select(
@@ -139,6 +139,10 @@ def billing_fact(invoices: DataFrame, lines: DataFrame, notes: DataFrame, run_id
         F.col("DocTotal").alias("CreditTotal"),
         F.col("CANCELED").alias("CreditCanceled"),
     )
+    # Each side is partitioned by its join keys before de-duplication, so that
+    # the de-duplication and the join share one shuffle.
+    i = i.repartition("COD_FILIAL", "InvoiceDocEntry", "__objtype").distinct()
+    line = line.repartition("__l_filial", "__base_entry", "__base_type").distinct()
     with_lines = i.join(
         line,
         (F.col("COD_FILIAL") == F.col("__l_filial"))

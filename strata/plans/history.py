@@ -34,7 +34,10 @@ def snapshot_changes(landing: DataFrame, keys: tuple[str, ...] = ("COD_FILIAL",
     compared = [c for c in landing.columns if c not in ignore and c not in keys]
 
     def side(batch, prefix: str) -> DataFrame:
-        rows = landing.where(label == batch).select(*keys, *compared).distinct()
+        # Partitioned by document first: the de-duplication and the join then
+        # share one shuffle (exact repeats are rare, so little is lost by not
+        # reducing them before it).
+        rows = landing.where(label == batch).select(*keys, *compared).repartition(*keys).distinct()
         return rows.select(*keys, *[F.col(c).alias(f"{prefix}{c}") for c in compared], F.lit(True).alias(f"{prefix}__here"))
 
     new, old = side(newest, "n_"), side(older, "o_")
