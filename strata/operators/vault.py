@@ -111,6 +111,42 @@ def vault_merge(spark: SparkSession, pairs: DataFrame, vault_path: str) -> DataF
     return spark.read.parquet(vault_path)
 
 
+def vault_merge_table(
+    spark: SparkSession,
+    pairs: DataFrame,
+    table_name: str,
+    path: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """``vault_merge`` into a catalog table bucketed by clear value and token.
+
+    The vault grows with every distinct value ever masked. Stored bucketed on
+    the pair columns, the anti join that finds new pairs shuffles only the
+    run's pairs: the vault side is read bucket by bucket without an exchange.
+    Spark reuses the buckets when there are at least as many as shuffle
+    partitions, so ``buckets`` defaults to the session's shuffle partitions at
+    creation. Pairs whose token is NULL are not kept (nothing can be looked up
+    by them).
+    """
+    columns = pairs.columns
+    pairs = pairs.where(F.col(columns[1]).isNotNull()).distinct()
+    if not spark.catalog.tableExists(table_name):
+        database = table_name.rsplit(".", 1)[0] if "." in table_name else None
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        pairs.write.bucketBy(count, *columns).option("path", path).saveAsTable(table_name)
+        return spark.table(table_name)
+    vault = spark.table(table_name)
+    if not _same_schema(vault.schema, pairs.schema):
+        raise ValueError("vault schema differs from pairs")
+    new = pairs.join(vault, columns, "left_anti")
+    # insertInto keeps the table's bucketing; columns are in the table's order.
+    new.select(*vault.columns).write.insertInto(table_name)
+    spark.catalog.refreshTable(table_name)
+    return spark.table(table_name)
+
+
 def vault_by_job(
     spark: SparkSession,
     pairs: DataFrame,

@@ -8,7 +8,7 @@ from strata.operators.merge import merge_by_key, upsert_latest
 from strata.operators.ordering import desc
 from strata.operators.partitions import escape_partition_value
 from strata.operators.sinks import write_batch, write_batch_inline
-from strata.operators.vault import reidentify, vault_merge, vault_pairs
+from strata.operators.vault import reidentify, vault_merge, vault_merge_table, vault_pairs
 from strata.sources.files import read_partitioned, scan_batch
 
 SCHEMA = "branch string, doc bigint, total int, updated int"
@@ -96,3 +96,19 @@ def test_vault_keeps_pairs_of_every_run(spark, scratch_dir):
     wider = spark.createDataFrame([("x", "y", 1)], "CLEAR_VALUE string, TOKEN string, EXTRA int")
     with pytest.raises(ValueError):
         vault_merge(spark, wider, vault)
+
+
+def test_bucketed_vault_merges_without_shuffling_the_vault(spark, scratch_dir):
+    # Made-up documents.
+    run1 = spark.createDataFrame([("111",), ("222",)], "doc string")
+    run2 = spark.createDataFrame([("333",), ("222",)], "doc string")
+    name, path = "vault_integration.dom_doc", f"{scratch_dir}/bucketed-vault"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    for run in (run1, run2, run2):
+        vault_merge_table(spark, vault_pairs(run, "doc", hash_mask(F.col("doc"), "sha256", "made-up-salt")), name, path)
+    assert spark.table(name).count() == 3
+    pairs = vault_pairs(run2, "doc", hash_mask(F.col("doc"), "sha256", "made-up-salt")).distinct()
+    plan = pairs.join(spark.table(name), ["CLEAR_VALUE", "TOKEN"], "left_anti")._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    # Only the run's pairs are shuffled (once for distinct, once for the join).
+    assert plan.count("Exchange hashpartitioning") <= 2
