@@ -118,11 +118,13 @@ def vault_merge_table(
     path: str,
     buckets: int | None = None,
 ) -> DataFrame:
-    """``vault_merge`` into a catalog table bucketed by clear value and token.
+    """``vault_merge`` into a catalog table bucketed by token.
 
-    The vault grows with every distinct value ever masked. Stored bucketed on
-    the pair columns, the anti join that finds new pairs shuffles only the
-    run's pairs: the vault side is read bucket by bucket without an exchange.
+    Within a domain a token identifies its pair (equal values get equal tokens;
+    random tokens are unique), so the vault is keyed and bucketed by token. It
+    grows with every distinct value ever masked; bucketed, the anti join that
+    finds new pairs and the re-identification join shuffle only the run's rows:
+    the vault side is read bucket by bucket without an exchange.
     Spark reuses the buckets when there are at least as many as shuffle
     partitions, so ``buckets`` defaults to the session's shuffle partitions at
     creation. Pairs whose token is NULL are not kept (nothing can be looked up
@@ -135,12 +137,12 @@ def vault_merge_table(
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        pairs.write.bucketBy(count, *columns).option("path", path).saveAsTable(table_name)
+        pairs.write.bucketBy(count, columns[1]).option("path", path).saveAsTable(table_name)
         return spark.table(table_name)
     vault = spark.table(table_name)
     if not _same_schema(vault.schema, pairs.schema):
         raise ValueError("vault schema differs from pairs")
-    new = pairs.join(vault, columns, "left_anti")
+    new = pairs.join(vault, [columns[1]], "left_anti")
     # insertInto keeps the table's bucketing; columns are in the table's order.
     new.select(*vault.columns).write.insertInto(table_name)
     spark.catalog.refreshTable(table_name)

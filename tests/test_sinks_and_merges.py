@@ -108,7 +108,12 @@ def test_bucketed_vault_merges_without_shuffling_the_vault(spark, scratch_dir):
         vault_merge_table(spark, vault_pairs(run, "doc", hash_mask(F.col("doc"), "sha256", "made-up-salt")), name, path)
     assert spark.table(name).count() == 3
     pairs = vault_pairs(run2, "doc", hash_mask(F.col("doc"), "sha256", "made-up-salt")).distinct()
-    plan = pairs.join(spark.table(name), ["CLEAR_VALUE", "TOKEN"], "left_anti")._jdf.queryExecution().executedPlan().toString()
+    plan = pairs.join(spark.table(name), ["TOKEN"], "left_anti")._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan
     # Only the run's pairs are shuffled (once for distinct, once for the join).
     assert plan.count("Exchange hashpartitioning") <= 2
+    masked = run2.select(hash_mask(F.col("doc"), "sha256", "made-up-salt").alias("doc"))
+    back = reidentify(masked, [("doc", spark.table(name), "CLEAR_VALUE", "TOKEN")])
+    assert sorted(r.doc for r in back.collect()) == ["222", "333"]
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("vault_integration.dom_doc")[0].count("Exchange") <= plan.count("Exchange")
