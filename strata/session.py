@@ -1,6 +1,6 @@
 """Session-level helpers: the shared work folder and lineage cuts.
 
-Intermediate tables (checkpoints, staged rewrites, inferred-schema samples) live
+Intermediate data (checkpoints, staged rewrites, JSON texts for schema inference) lives
 under the folder named by ``spark.checkpoint.dir``. On a cluster that setting
 names shared storage; this module never falls back to a machine-local folder.
 """
