@@ -108,6 +108,7 @@ def test_deterministic_tokens_join(spark, sf_dir):
 
 
 def test_altered_tokens_give_null(spark):
+    # Made-up passphrase, salt and document number.
     key = ciphers.derive_key("0123456789abcdef", "made-up-salt")
     df = spark.createDataFrame([("12345678901",)], "v string")
     for mode in ("aes_gcm", "aes_cbc", "aes_det"):
@@ -125,6 +126,7 @@ def test_passphrase_length_is_checked():
 
 
 def test_format_tokens_properties():
+    # Made-up key and values.
     c = fpe.FormatPreservingCipher("made-up key 123")
     samples = ["000123", "12345678901", "ab-12", "x", "9", "joao@EXAMPLE.com", " lead space", "NI", "null", ""]
     for v in samples:
@@ -174,6 +176,7 @@ def test_tokenize_prefix_job(spark, sf_dir):
 
 
 def test_non_text_values_hash_their_spark_text(spark):
+    # Made-up salt "s".
     df = spark.createDataFrame([(True, 12, 1.5)], "b boolean, n int, d double")
     row = df.select(*[hash_mask(F.col(c), "sha256", "s").alias(c) for c in df.columns]).first()
     assert row.b == hashlib.sha256(b"strue").hexdigest()
@@ -182,6 +185,7 @@ def test_non_text_values_hash_their_spark_text(spark):
 
 
 def test_mask_name_equal_to_field_masks_in_place(spark):
+    # Made-up salt.
     df = spark.createDataFrame([("a", "x")], "k string, v string")
     out = mask_table(df, [MaskField("v", "d", mask_name="v", keep_mask_name=True)], {"d": Domain("d", "sha256", salt_name="s")}, {"s": "salt"})
     assert out.columns == ["k", "v"] and out.first().v == hashlib.sha256(b"saltx").hexdigest()
