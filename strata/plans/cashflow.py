@@ -6,7 +6,8 @@ Both are SQL models kept beside this module (``models/``) and materialised in
 order, the staging model as a view and the mart as a view or a table.
 
 Receivables aging groups the unpaid titles of each source system by how long
-they are overdue on a given date, for collection planning.
+they are overdue on a given date, for collection planning. The invoice forecast
+sums the open invoices of the latest billing snapshot by branch and due month.
 """
 
 from __future__ import annotations
@@ -69,3 +70,28 @@ def receivables_aging_job(spark: SparkSession, tables_dir: str, as_of: dt.date =
     from strata.plans.renewal import SYSTEM_PREFIXES
 
     return receivables_aging(read_table(spark, tables_dir, "tuition_titles"), as_of, SYSTEM_PREFIXES)
+
+
+def open_invoice_forecast(invoices: DataFrame) -> DataFrame:
+    """Open invoices of the latest snapshot per branch and due month.
+
+    Open means status ``O`` and not cancelled; exact repeats count once.
+    Columns: COD_FILIAL, due_month (yyyy-MM), open_invoices, open_total.
+    """
+    from strata.operators.batches import latest_snapshot
+
+    current = latest_snapshot(invoices, "execution_ts").select(
+        "COD_FILIAL", "DocEntry", "DocStatus", "CANCELED", "DocDueDate", "DocTotal"
+    )
+    # Exact repeats of a document count once.
+    open_rows = current.where((F.col("DocStatus") == "O") & (F.col("CANCELED") == "N")).distinct()
+    monthly = open_rows.select(
+        "COD_FILIAL", F.date_format("DocDueDate", "yyyy-MM").alias("due_month"), "DocTotal"
+    )
+    return monthly.groupBy("COD_FILIAL", "due_month").agg(
+        F.count(F.lit(1)).alias("open_invoices"), F.sum("DocTotal").alias("open_total")
+    )
+
+
+def open_invoice_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return open_invoice_forecast(read_table(spark, tables_dir, "invoice_landing"))

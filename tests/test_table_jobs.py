@@ -25,6 +25,7 @@ CASES = [
     (portfolio.masked_portfolio_job, portfolio, "masked_portfolio"),
     (cashflow.cash_flow_mart_job, cashflow, "cash_flow_mart"),
     (cashflow.receivables_aging_job, cashflow, "receivables_aging"),
+    (cashflow.open_invoice_forecast_job, cashflow, "open_invoice_forecast"),
 ]
 
 
