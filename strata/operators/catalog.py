@@ -8,7 +8,7 @@ idempotent; partitions written by path are recovered with ``MSCK REPAIR``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -49,13 +49,17 @@ def register_table(
     partition_by: Sequence[str] = (),
     fmt: str = "parquet",
     disabled: bool = False,
+    new_partitions: Sequence[Mapping[str, object]] | None = None,
 ) -> bool:
     """Create the external table ``name`` over ``path`` and recover its partitions.
 
     Skipped (returns False) when disabled, when no ``database.table`` name is
     given, or when the layer is not one of ``CATALOGUED_LAYERS``. Partition
     columns are declared with the types in ``schema``, so text batch ids stay
-    text. Refreshes cached file listings after every call.
+    text. A job that knows the partitions it wrote passes them as
+    ``new_partitions`` and only those are added to an existing table; otherwise
+    every partition folder is listed (``MSCK REPAIR``). Refreshes cached file
+    listings after every call.
     """
     if disabled or not name or "." not in name:
         return False
@@ -66,7 +70,8 @@ def register_table(
     if spark.catalog.tableExists(name) and table_location(spark, name) != path.rstrip("/"):
         # The output moved: register the table again over its new folder.
         spark.sql(f"DROP TABLE {_quote(name)}")
-    if not spark.catalog.tableExists(name):
+    created = not spark.catalog.tableExists(name)
+    if created:
         data = [f for f in schema.fields if f.name not in partition_by]
         parts = [schema[p] for p in partition_by]
         columns = _ddl(T.StructType(data + parts))
@@ -74,12 +79,24 @@ def register_table(
         spark.sql(
             f"CREATE TABLE {_quote(name)} ({columns}) USING {fmt} {partition_clause} LOCATION '{path}'"
         )
-    if partition_by:
+    if partition_by and new_partitions is not None and not created:
+        for spec in new_partitions:
+            values = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items())
+            spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION ({values})")
+    elif partition_by:
         spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
     spark.catalog.refreshTable(name)
     return True
 
 
+def _sql_literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, (int, float)):
+        return str(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def publish_table(
     spark: SparkSession,
     df: DataFrame,

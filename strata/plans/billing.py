@@ -202,7 +202,7 @@ def write_snapshot_batch(
     """Write a snapshot as batch ``batch`` of its integration folder and register it."""
     path = f"{integration_root.rstrip('/')}/{kind}"
     write_batch(result, path, LABEL, batch)
-    register_table(spark, table_name, path, result.schema, [LABEL])
+    register_table(spark, table_name, path, result.schema, [LABEL], new_partitions=[{LABEL: batch}])
 
 
 def integrate_batch(
@@ -240,7 +240,7 @@ def build_fact_batch(
     )
     path = f"{business_root.rstrip('/')}/billing_fact"
     write_batch(fact, path, LABEL, batch)
-    register_table(spark, table_name, path, fact.schema, [LABEL])
+    register_table(spark, table_name, path, fact.schema, [LABEL], new_partitions=[{LABEL: batch}])
     return scan_batch(spark, path, LABEL, batch)
 
 
@@ -306,5 +306,5 @@ def publish_fact_from_latest(
     }
     fact = billing_fact(current["invoice"], current["credit_line"], current["credit_note"], run_id)
     write_batch(fact, business_path, LABEL, run_id)
-    register_table(spark, table_name, business_path, fact.schema, [LABEL])
+    register_table(spark, table_name, business_path, fact.schema, [LABEL], new_partitions=[{LABEL: run_id}])
     return scan_batch(spark, business_path, LABEL, run_id)

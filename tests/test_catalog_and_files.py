@@ -15,7 +15,7 @@ from strata.operators.catalog import (
     table_overwrite_partitions,
     table_replace,
 )
-from strata.operators.sinks import describe_parquet_files, file_manifest, write_layout
+from strata.operators.sinks import describe_parquet_files, file_manifest, write_batch, write_layout
 from strata.sources.workbooks import scan_workbooks
 
 
@@ -117,3 +117,16 @@ def test_workbooks_use_shared_strings_and_normalise_headers(spark, scratch_dir):
     got = scan_workbooks(spark, folder, header_row=2)
     assert got.columns == ["cod_aluno", "situacao_atual"]
     assert [tuple(r) for r in got.collect()] == [("A1", "ativo"), ("B2", None), ("12.5", "ativo")]
+
+
+def test_register_adds_only_the_written_batch(spark, scratch_dir):
+    path = f"{scratch_dir}/integration/batches"
+    rows = spark.createDataFrame([(1,)], "id int")
+    write_batch(rows, path, "execution_ts", "20240101T000000")
+    schema = rows.withColumn("execution_ts", F.lit("")).schema
+    spark.sql("DROP TABLE IF EXISTS add_integration.batches")
+    register_table(spark, "add_integration.batches", path, schema, ["execution_ts"])
+    write_batch(rows, path, "execution_ts", "20240102T000000")
+    register_table(spark, "add_integration.batches", path, schema, ["execution_ts"], new_partitions=[{"execution_ts": "20240102T000000"}])
+    got = sorted(r.execution_ts for r in spark.table("add_integration.batches").collect())
+    assert got == ["20240101T000000", "20240102T000000"]
