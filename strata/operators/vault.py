@@ -209,6 +209,7 @@ def mask_and_record(
     vault_fields: Sequence[str],
     at: dt.datetime | None = None,
     keep_only_log: bool = False,
+    vault_tables: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Mask ``df`` by policy after recording the vault pairs of ``vault_fields``.
 
@@ -217,7 +218,9 @@ def mask_and_record(
     ``keep_only_log``, merged into the domain's vault, before the masked rows
     are returned for writing. The output has the layout of ``mask_table``. For
     randomised ciphers the tokens are checkpointed once so the vault and the
-    output hold the same tokens even if a task is retried.
+    output hold the same tokens even if a task is retried. ``vault_tables``
+    maps a domain to a catalog table name: that domain's vault is then the
+    bucketed table of ``vault_merge_table``, stored under the vault root.
     """
     from strata.functions.masking import CIPHER_TYPES, mask_expr, validate_policy
 
@@ -237,8 +240,13 @@ def mask_and_record(
         domain = domains[by_name[n].domain]
         pairs = vault_pairs(wide, n, f"__token_{n}", domain.field_alias, domain.mask_field_alias)
         vault_log(pairs, f"{log_root.rstrip('/')}/{domain.name}", job, run_id, when)
-        if not keep_only_log:
-            vault_merge(spark, pairs, f"{vault_root.rstrip('/')}/{domain.name}")
+        if keep_only_log:
+            continue
+        vault_path = f"{vault_root.rstrip('/')}/{domain.name}"
+        if vault_tables and domain.name in vault_tables:
+            vault_merge_table(spark, pairs, vault_tables[domain.name], vault_path)
+        else:
+            vault_merge(spark, pairs, vault_path)
     masked_names = {f.name for f in active}
     kept = [F.col(c) for c in df.columns if c not in masked_names]
     out = [

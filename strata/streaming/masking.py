@@ -38,6 +38,7 @@ def start_mask_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = 1,
     keep_only_log: bool = False,
+    vault_tables: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start masking files arriving in ``source``; one output folder per micro-batch."""
     validate_policy(fields, domains, salts)
@@ -45,7 +46,7 @@ def start_mask_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         masked = mask_and_record(
             batch, fields, domains, salts, vault_root, log_root, job, str(batch_id), vault_fields,
-            keep_only_log=keep_only_log,
+            keep_only_log=keep_only_log, vault_tables=vault_tables,
         )
         masked.write.mode("overwrite").parquet(partition_dir(target, BATCH_LABEL, str(batch_id)))
 

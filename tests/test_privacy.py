@@ -216,3 +216,16 @@ def test_random_tokens_agree_between_vault_and_output(spark, scratch_dir):
     out = mask_and_record(df, [MaskField("doc", "dom")], domains, {"s": "made-up"}, f"{scratch_dir}/vault", f"{scratch_dir}/log", "job", "r1", ["doc"])
     vault = spark.read.parquet(f"{scratch_dir}/vault/dom")
     assert {r.doc for r in out.collect()} <= {r.TOKEN for r in vault.collect()}
+
+
+def test_mask_and_record_into_a_bucketed_vault(spark, scratch_dir):
+    from strata.operators.vault import mask_and_record
+
+    # Made-up documents and salt.
+    df = spark.createDataFrame([("111",), ("222",), ("111",)], "doc string")
+    domains = {"dom": Domain("dom", "sha256", salt_name="s")}
+    spark.sql("DROP TABLE IF EXISTS mask_integration.dom_vault")
+    for _ in range(2):
+        mask_and_record(df, [MaskField("doc", "dom")], domains, {"s": "made-up"}, f"{scratch_dir}/vault", None, "job", "r1", ["doc"],
+                        vault_tables={"dom": "mask_integration.dom_vault"})
+    assert spark.table("mask_integration.dom_vault").count() == 2
