@@ -1,8 +1,10 @@
 """Sinks: replace, partition overwrite, batch partitions, file layout, manifests.
 
 Write options are set per writer, never on the session, so one job's choice
-cannot leak into the next. Output files are sized by ``rebalance`` unless a
-file count is asked for: no sink funnels a table through one task.
+cannot leak into the next. Partitioned writes first rebalance rows by the
+partition columns, so each partition is written by few tasks (AQE sizes them
+and splits a skewed partition) instead of one file per task and partition.
+No sink funnels a table through one task unless a file count asks for it.
 """
 
 from __future__ import annotations
@@ -22,6 +24,10 @@ from strata.operators.partitions import escape_partition_value, partition_dir, p
 log = logging.getLogger(__name__)
 
 
+def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _writer(df: DataFrame, fmt: str, options: Mapping[str, str] | None):
     return df.write.format(fmt).options(**dict(options or {}))
 
@@ -35,7 +41,7 @@ def write_replace(
 ) -> None:
     """The output becomes exactly ``df``: every earlier file and partition goes."""
     (
-        _writer(df, fmt, options)
+        _writer(_balanced(df, partition_by), fmt, options)
         .mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by)
@@ -54,7 +60,7 @@ def write_partitions(
     if not partition_by:
         raise ValueError("write_partitions needs partition columns")
     (
-        _writer(df, fmt, options)
+        _writer(_balanced(df, partition_by), fmt, options)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
