@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.masking import hash_mask
-from strata.operators.merge import merge_by_key, upsert_latest
+from strata.operators.merge import merge_by_key, read_last_commit, upsert_latest
 from strata.operators.ordering import desc
 from strata.operators.partitions import escape_partition_value
 from strata.operators.sinks import write_batch, write_batch_inline
@@ -117,3 +117,12 @@ def test_bucketed_vault_merges_without_shuffling_the_vault(spark, scratch_dir):
     assert sorted(r.doc for r in back.collect()) == ["222", "333"]
     plan = back._jdf.queryExecution().executedPlan().toString()
     assert plan.split("vault_integration.dom_doc")[0].count("Exchange") <= plan.count("Exchange")
+
+
+def test_merge_stamps_commits_for_last_commit_reads(spark, scratch_dir):
+    path = f"{scratch_dir}/stamped"
+    schema = "k string, v string"
+    merge_by_key(spark, path, spark.createDataFrame([("a", "1"), ("b", "2")], schema), ["k"], commit_column="commit_ts", commit_id="m1")
+    merge_by_key(spark, path, spark.createDataFrame([("b", "3"), ("c", "4")], schema), ["k"], commit_column="commit_ts", commit_id="m2")
+    stored = spark.read.parquet(path).schema
+    assert sorted(tuple(r) for r in read_last_commit(spark, path, stored).collect()) == [("b", "3", "m2"), ("c", "4", "m2")]
