@@ -126,3 +126,13 @@ def test_merge_stamps_commits_for_last_commit_reads(spark, scratch_dir):
     merge_by_key(spark, path, spark.createDataFrame([("b", "3"), ("c", "4")], schema), ["k"], commit_column="commit_ts", commit_id="m2")
     stored = spark.read.parquet(path).schema
     assert sorted(tuple(r) for r in read_last_commit(spark, path, stored).collect()) == [("b", "3", "m2"), ("c", "4", "m2")]
+
+
+def test_upsert_can_keep_a_newer_stored_row(spark, scratch_dir):
+    path = f"{scratch_dir}/keep-newer"
+    upsert_latest(spark, path, spark.createDataFrame([("01", 1, 10, 5), ("01", 2, 20, 5)], SCHEMA), ["doc"], ["updated"], ["branch"], "commit_ts", "b1")
+    late = spark.createDataFrame([("01", 1, 11, 3), ("01", 2, 21, 9)], SCHEMA)
+    upsert_latest(spark, path, late, ["doc"], ["updated"], ["branch"], "commit_ts", "b2", keep_newer_stored=True)
+    schema = late.withColumn("commit_ts", F.lit("")).schema
+    got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).select("doc", "total", "commit_ts").collect())
+    assert got == [(1, 10, "b1"), (2, 21, "b2")]
