@@ -13,12 +13,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.ordering import first_values
-from strata.operators.partitions import partition_dir
+from strata.operators.partitions import escape_partition_value, partition_dir
 from strata.session import materialize
 
 
@@ -39,6 +40,10 @@ def vault_pairs(
 LOG_LABELS = ("year", "month", "day", "hour")
 
 
+def partition_dir_name(label: str, value: str) -> str:
+    return f"{label}={escape_partition_value(value)}"
+
+
 def vault_log(
     pairs: DataFrame,
     log_path: str,
@@ -47,14 +52,19 @@ def vault_log(
     at: dt.datetime,
     labels: Sequence[str] = LOG_LABELS,
     id_label: str = "id",
+    keep_first_time: bool = False,
 ) -> None:
     """Append a run's distinct pairs to the log under its time, job and run id.
 
     The folder of (time, job, id) is replaced, so replaying a run id adds no
     row and runs with other ids are untouched. ``labels`` renames the time
-    parts; ``job`` is always the job column.
+    parts; ``job`` is always the job column. With ``keep_first_time`` a run id
+    already logged keeps the time of its first write, so a replay at a later
+    hour replaces the same folder instead of adding one.
     """
     year, month, day, hour = labels
+    if keep_first_time:
+        at = _first_log_time(pairs.sparkSession, log_path, job, run_id, labels, id_label) or at
     stamped = pairs.distinct().select(
         "*",
         F.lit(at.year).alias(year),
@@ -72,6 +82,19 @@ def vault_log(
     )
 
 
+def _first_log_time(spark: SparkSession, log_path: str, job: str, run_id: str, labels: Sequence[str], id_label: str) -> dt.datetime | None:
+    """The time under which ``run_id`` of ``job`` was logged, if it was (partition values only)."""
+    pattern = "/".join([log_path.rstrip("/"), "*", "*", "*", "*", partition_dir_name("job", job), partition_dir_name(id_label, run_id)])
+    try:
+        logged = spark.read.option("basePath", log_path).parquet(pattern)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    first = logged.select(*labels).distinct().orderBy(*labels).first()
+    return dt.datetime(*[int(v) for v in first]) if first else None
+
+
 def read_log(spark: SparkSession, log_path: str, id_label: str = "id") -> DataFrame:
     from strata.sources.files import read_partitioned
 
@@ -239,7 +262,7 @@ def mask_and_record(
     for n in vault_fields:
         domain = domains[by_name[n].domain]
         pairs = vault_pairs(wide, n, f"__token_{n}", domain.field_alias, domain.mask_field_alias)
-        vault_log(pairs, f"{log_root.rstrip('/')}/{domain.name}", job, run_id, when)
+        vault_log(pairs, f"{log_root.rstrip('/')}/{domain.name}", job, run_id, when, keep_first_time=at is None)
         if keep_only_log:
             continue
         vault_path = f"{vault_root.rstrip('/')}/{domain.name}"

@@ -8,7 +8,7 @@ from strata.operators.merge import merge_by_key, read_last_commit, upsert_latest
 from strata.operators.ordering import desc
 from strata.operators.partitions import escape_partition_value
 from strata.operators.sinks import write_batch, write_batch_inline
-from strata.operators.vault import reidentify, vault_merge, vault_merge_table, vault_pairs
+from strata.operators.vault import read_log, reidentify, vault_log, vault_merge, vault_merge_table, vault_pairs
 from strata.sources.files import read_partitioned, scan_batch
 
 SCHEMA = "branch string, doc bigint, total int, updated int"
@@ -136,3 +136,17 @@ def test_upsert_can_keep_a_newer_stored_row(spark, scratch_dir):
     schema = late.withColumn("commit_ts", F.lit("")).schema
     got = sorted(tuple(r) for r in spark.read.schema(schema).parquet(path).select("doc", "total", "commit_ts").collect())
     assert got == [(1, 10, "b1"), (2, 21, "b2")]
+
+
+def test_replayed_log_keeps_its_first_time(spark, scratch_dir):
+    import datetime as dt
+
+    # Made-up pairs.
+    pairs = spark.createDataFrame([("111", "t1"), ("222", "t2")], "CLEAR_VALUE string, TOKEN string")
+    path = f"{scratch_dir}/log"
+    vault_log(pairs, path, "job", "7", dt.datetime(2024, 3, 5, 3), keep_first_time=True)
+    vault_log(pairs, path, "job", "7", dt.datetime(2024, 3, 5, 9), keep_first_time=True)
+    vault_log(pairs, path, "job", "8", dt.datetime(2024, 3, 5, 9), keep_first_time=True)
+    got = sorted((r.id, r.hour) for r in read_log(spark, path).select("id", "hour").distinct().collect())
+    assert got == [("7", 3), ("8", 9)]
+    assert read_log(spark, path).count() == 4
