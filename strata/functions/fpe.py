@@ -17,7 +17,6 @@ pandas UDF; repeated values within a batch are computed once.
 from __future__ import annotations
 
 import hashlib
-import hmac
 
 import pandas as pd
 from pyspark.sql import Column
@@ -37,18 +36,33 @@ class FormatPreservingCipher:
     def __init__(self, key: str):
         if not key:
             raise ValueError("a token key is required")
-        self._mac = hmac.new(key.encode("utf-8"), digestmod=hashlib.sha256)
+        # HMAC-SHA256 with the inner and outer key states computed once.
+        raw = key.encode("utf-8")
+        if len(raw) > 64:
+            raw = hashlib.sha256(raw).digest()
+        raw = raw.ljust(64, b"\x00")
+        self._inner = hashlib.sha256(bytes(b ^ 0x36 for b in raw))
+        self._outer = hashlib.sha256(bytes(b ^ 0x5C for b in raw))
+        self._prefixes: dict[tuple[int, int, int], bytes] = {}
         self._index = {DIGITS: {ch: i for i, ch in enumerate(DIGITS)}, PRINTABLE: {ch: i for i, ch in enumerate(PRINTABLE)}}
 
+    def _mac(self, message: bytes) -> bytes:
+        inner = self._inner.copy()
+        inner.update(message)
+        outer = self._outer.copy()
+        outer.update(inner.digest())
+        return outer.digest()
+
     def _round(self, alphabet: str, length: int, i: int, half: str, modulus: int) -> int:
-        msg = f"{len(alphabet)}|{length}|{i}|".encode() + half.encode("utf-8")
+        prefix = self._prefixes.get((len(alphabet), length, i))
+        if prefix is None:
+            prefix = self._prefixes[(len(alphabet), length, i)] = f"{len(alphabet)}|{length}|{i}|".encode()
+        msg = prefix + half.encode("utf-8")
         need = (modulus.bit_length() + 7) // 8 + 16
-        stream = b""
-        block = 0
+        stream = self._mac(msg + b"\x00\x00\x00\x00")
+        block = 1
         while len(stream) < need:
-            mac = self._mac.copy()
-            mac.update(msg + block.to_bytes(4, "big"))
-            stream += mac.digest()
+            stream += self._mac(msg + block.to_bytes(4, "big"))
             block += 1
         return int.from_bytes(stream, "big") % modulus
 
@@ -64,11 +78,11 @@ class FormatPreservingCipher:
     def _str(n: int, width: int, alphabet: str) -> str:
         if alphabet is DIGITS:
             return str(n).zfill(width) if width else ""
-        radix, out = len(alphabet), []
-        for _ in range(width):
+        radix, out = len(alphabet), [""] * width
+        for pos in range(width - 1, -1, -1):
             n, r = divmod(n, radix)
-            out.append(alphabet[r])
-        return "".join(reversed(out))
+            out[pos] = alphabet[r]
+        return "".join(out)
 
     def _permute(self, s: str, alphabet: str, inverse: bool) -> str:
         length, radix = len(s), len(alphabet)
