@@ -17,12 +17,14 @@ pandas UDF; repeated values within a batch are computed once.
 from __future__ import annotations
 
 import hashlib
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strata.functions.masking import PASS_THROUGH
+from strata.session import ship_with_tasks
 
 DIGITS = "0123456789"
 # The 95 printable ASCII characters, space to '~'.
@@ -133,6 +135,7 @@ class FormatPreservingCipher:
 
 def _udf(key: str, inverse: bool):
     FormatPreservingCipher(key)  # fail on the driver, before running, on a missing key
+    ship_with_tasks(sys.modules[__name__])
 
     @F.pandas_udf("string")
     def apply(values: pd.Series) -> pd.Series:

@@ -54,3 +54,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+def ship_with_tasks(*modules) -> None:
+    """Send the given modules' functions to Python workers by value.
+
+    Functions that run inside tasks (pandas UDFs, ``mapInPandas``) are
+    otherwise pickled by reference and need this package installed on every
+    executor; by value, each task carries the code it runs.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
