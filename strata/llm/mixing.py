@@ -9,7 +9,8 @@ part of one document only.
 
 Documents are settled in small blocks. What is left of each block meets the
 rest of other blocks in the next level of a tree, until one document per source
-remains. All randomness is a hash of ids: a rerun takes the same documents.
+remains. Long documents go first, so that what remains last is usually a short
+one. All randomness is a hash of ids: a rerun takes the same documents.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def _settle(state: Column, new: Column) -> Column:
         old_ends = F.when(up, m["old_room"] <= m["new_has"]).otherwise(m["old_has"] <= m["new_room"])
 
         def document(d: Column, p: Column) -> Column:
-            return F.struct(d["luck"].alias("luck"), d["id"].alias("id"), d["size"].alias("size"), d["rows"].alias("rows"), p.alias("p"))
+            return F.struct(d["size"].alias("size"), d["luck"].alias("luck"), d["id"].alias("id"), d["rows"].alias("rows"), p.alias("p"))
 
         kept = F.when(old_ends, document(new, new["p"] - moved / (new["size"] * new["rows"]))).otherwise(
             document(old, old["p"] + moved / (old["size"] * old["rows"]))
@@ -92,7 +93,7 @@ def _settle(state: Column, new: Column) -> Column:
     return _let(both, decided)
 
 
-DOCUMENT = "struct<luck:double,id:bigint,size:bigint,rows:bigint,p:double>"
+DOCUMENT = "struct<size:bigint,luck:double,id:bigint,rows:bigint,p:double>"
 
 
 def pivotal_rounding(units: DataFrame, largest: int) -> DataFrame:
@@ -102,11 +103,11 @@ def pivotal_rounding(units: DataFrame, largest: int) -> DataFrame:
     among those of its source. ``largest``: the most documents of any source.
     """
     luck = F.xxhash64(F.lit(8), "id", "size").bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
-    waiting = units.select("source", "block", F.struct(luck.alias("luck"), "id", "size", "rows", "p").cast(DOCUMENT).alias("d"))
+    waiting = units.select("source", "block", F.struct("size", luck.alias("luck"), "id", "rows", "p").cast(DOCUMENT).alias("d"))
     settled = []
     blocks = -(-largest // BLOCK)
     while True:
-        gathered = waiting.groupBy("source", "block").agg(F.array_sort(F.collect_list("d")).alias("ds"))
+        gathered = waiting.groupBy("source", "block").agg(F.sort_array(F.collect_list("d"), asc=False).alias("ds"))
         start = F.struct(F.element_at("ds", 1).alias("rest"), F.array().cast(f"array<{DOCUMENT}>").alias("done"))
         folded = gathered.select("source", "block", F.aggregate(F.slice("ds", 2, F.greatest(F.size("ds") - 1, F.lit(0))), start, _settle).alias("s"))
         level = stored(folded.select("source", "block", "s.rest", "s.done"), "mixing-level")
