@@ -4,13 +4,14 @@ Every source gets a target in words, so each of its documents should appear
 ``target / source size`` times. The whole part of that rate is certain. The
 fractions are settled by pivotal rounding: two documents exchange expected words
 until one of them is certainly in or out, and the other goes on with what is
-left. The exchange keeps the expected words, so a source misses its target by
-part of one document only.
+left. The exchange keeps the expected words.
 
 Documents are settled in small blocks. What is left of each block meets the
 rest of other blocks in the next level of a tree, until one document per source
-remains. Long documents go first, so that what remains last is usually a short
-one. All randomness is a hash of ids: a rerun takes the same documents.
+remains. One block of each source waits until then. It is settled from the
+longest document to the shortest, each taking over the words that the earlier
+ones left open, so a source misses its target by part of a short document. All
+randomness is a hash of ids: a rerun takes the same documents.
 """
 
 from __future__ import annotations
@@ -93,6 +94,17 @@ def _settle(state: Column, new: Column) -> Column:
     return _let(both, decided)
 
 
+def _close(state: Column, new: Column) -> Column:
+    """Take or leave a document at random, and pass the words that this leaves open to the next, shorter one."""
+    words = new["size"] * new["rows"]
+
+    def rounded(open_words: Column) -> Column:
+        taken = F.when(open_words >= new["luck"] * words, 1.0).otherwise(0.0)
+        return F.struct((open_words - taken * words).alias("open"), F.concat(state["done"], F.array(new.withField("p", taken))).alias("done"))
+
+    return _let(state["open"] + words * new["p"], rounded)
+
+
 DOCUMENT = "struct<size:bigint,luck:double,id:bigint,rows:bigint,p:double>"
 
 
@@ -105,19 +117,20 @@ def pivotal_rounding(units: DataFrame, largest: int) -> DataFrame:
     luck = F.xxhash64(F.lit(8), "id", "size").bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
     waiting = units.select("source", "block", F.struct("size", luck.alias("luck"), "id", "rows", "p").cast(DOCUMENT).alias("d"))
     settled = []
+    held, waiting = waiting.where("block = 0"), waiting.where("block > 0")
     blocks = -(-largest // BLOCK)
-    while True:
-        gathered = waiting.groupBy("source", "block").agg(F.sort_array(F.collect_list("d"), asc=False).alias("ds"))
-        start = F.struct(F.element_at("ds", 1).alias("rest"), F.array().cast(f"array<{DOCUMENT}>").alias("done"))
-        folded = gathered.select("source", "block", F.aggregate(F.slice("ds", 2, F.greatest(F.size("ds") - 1, F.lit(0))), start, _settle).alias("s"))
-        level = stored(folded.select("source", "block", "s.rest", "s.done"), "mixing-level")
-        settled.append(level.select("source", F.explode("done").alias("d")))
-        if blocks <= 1:
-            break
+    none = F.array().cast(f"array<{DOCUMENT}>").alias("done")
+    while blocks > 1:
+        gathered = waiting.groupBy("source", "block").agg(F.collect_list("d").alias("ds"))
+        start = F.struct(F.element_at("ds", 1).alias("rest"), none)
+        folded = F.aggregate(F.slice("ds", 2, F.greatest(F.size("ds") - 1, F.lit(0))), start, _settle)
+        level = stored(gathered.withColumn("ds", F.sort_array("ds")).select("source", "block", folded.alias("s")), "mixing-level")
+        settled.append(level.select("source", F.explode("s.done").alias("d")))
         blocks = -(-blocks // BLOCK)
-        waiting = level.select("source", F.floor(F.col("block") / BLOCK).alias("block"), F.col("rest").alias("d"))
-    last = level.select("source", F.col("rest").alias("d"))
-    settled.append(last.withColumn("d", F.col("d").withField("p", F.when(F.col("d.luck") < F.col("d.p"), 1.0).otherwise(0.0))))
+        waiting = level.select("source", F.floor(F.col("block") / BLOCK).alias("block"), F.col("s.rest").alias("d"))
+    last = waiting.union(held).groupBy("source").agg(F.sort_array(F.collect_list("d"), asc=False).alias("ds"))
+    folded = F.aggregate("ds", F.struct(F.lit(0.0).alias("open"), none), _close)
+    settled.append(stored(last.select("source", F.explode(folded["done"]).alias("d")), "mixing-level"))
     out = settled[0]
     for more in settled[1:]:
         out = out.union(more)
