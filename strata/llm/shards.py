@@ -18,6 +18,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.ranges import part_of
 from strata.llm.storage import prepare, stored
 from strata.sources.files import read_table
 
@@ -78,16 +79,6 @@ def splitters(keys: DataFrame, parts: int, tolerance: float) -> list[tuple[int,
     return [(((key := min(found[k], top)) >> 64) - HALF, (key & ((1 << 64) - 1)) - HALF) for k in sorted(found)]
 
 
-def _part_of(bounds: list[tuple[int, int]], low: int = 0) -> Column:
-    """The number of boundaries at or below a row's key: a binary search as one expression."""
-    if not bounds:
-        return F.lit(low)
-    middle = len(bounds) // 2
-    h, i = (F.lit(x).cast("bigint") for x in bounds[middle])
-    below = (F.col("hash") < h) | ((F.col("hash") == h) & (F.col("id") < i))
-    return F.when(below, _part_of(bounds[:middle], low)).otherwise(_part_of(bounds[middle + 1 :], low + middle + 1))
-
-
 def shard_documents(
     docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", tolerance: float = 0.01, keep: list[str] | None = None
 ) -> DataFrame:
@@ -112,7 +103,8 @@ def shard_documents(
     # Several parts make a shard, so that no task has to hold a whole one.
     pieces = -(-int(spark.conf.get("spark.sql.shuffle.partitions")) // shards)
     parts = shards * pieces
-    part = _part_of(splitters(keys, parts, tolerance / 2))
+    bounds = [F.struct(F.lit(h).cast("bigint"), F.lit(i).cast("bigint")) for h, i in splitters(keys, parts, tolerance / 2)]
+    part = part_of(F.struct("hash", "id"), bounds)
     rows = dict(keys.groupBy(part.alias("part")).count().collect())
     first, slot = [], 0
     for k in range(parts):
