@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import sys
 import zlib
+from array import array
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,27 +31,55 @@ from strata.sources.files import read_table
 CACHED_WORDS = 500_000
 
 
+#: The characters that stand for the bytes 0 to 255 in byte-level vocabularies: printable ones for themselves.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+OTHERS = sorted(set(range(256)) - PRINTABLE)
+BYTE_CHARACTERS = {b: b if b in PRINTABLE else 256 + OTHERS.index(b) for b in range(256)}
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers.
 
-    For tokenizers that drop white space: no piece crosses a space, so a text's
-    ids are those of its words in a row, and a word is encoded once.
+    For tokenizers that ignore case and drop white space: no piece crosses a
+    space, so a text's ids are those of its words in a row, and a word is
+    encoded once. Nor does a piece join a letter and the full stop or comma that
+    ends its word. Words of lower-case letters go straight to the vocabulary;
+    all others take the tokenizer's full way.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > CACHED_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        words = text.encode("utf-8", "replace").lower().split()
+        found = list(map(self.known.get, words))
+        if None in found:
+            self._learn(words)
+            found = map(self.known.__getitem__, words)
+        return b"".join(found)
+
+    def _learn(self, words: list[bytes]) -> None:
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        known, tokenize = self.known, self.tokenizer.model.tokenize
+        for word in {w for w in words if w not in known}:
+            end = word[-1:] if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else b""
+            stem = word[:-1] if end else word
+            ids = known.get(stem)
+            if ids is None:
+                letters = stem.decode()
+                if stem.isalpha():
+                    found = [t.id for t in tokenize(letters)]
+                elif letters.isalpha() and letters.lower() == letters and is_normalized("NFC", letters):
+                    found = [t.id for t in tokenize(stem.decode("latin-1").translate(BYTE_CHARACTERS))]
+                else:
+                    found = self.tokenizer.encode(letters, add_special_tokens=False).ids
+                ids = known[stem] = array("I", found).tobytes()
+            if end:
+                if end not in known:
+                    known[end] = array("I", self.tokenizer.encode(end.decode(), add_special_tokens=False).ids).tobytes()
+                known[word] = ids + known[end]
 
 
 def _encoded(batches, definition: str, end_id: int):
