@@ -183,6 +183,17 @@ def mix_sources(
     )
 
 
+def take_mix(docs: DataFrame, weights: list[float], share: float, id_col: str = "doc_id") -> DataFrame:
+    """The documents of the mix, each as often as it is taken.
+
+    Rows that share an id are taken equally often.
+    """
+    name = "copies taken"
+    mixed = mix_sources(docs, weights, share, id_col=id_col).groupBy(F.col("id").alias("mixed id")).agg(F.max("copies").alias(name))
+    taken = docs.join(mixed.where(F.col(name) > 0), F.col(id_col).cast("bigint").eqNullSafe(F.col("mixed id")))
+    return taken.withColumn("copy taken", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(name)))).select(*docs.columns)
+
+
 def mix_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents mixed to 150 % of their words, sources weighted 5, 2, 1 in turn, none above twice its size."""
     mixed = mix_sources(read_table(spark, tables_dir, "documents"), [5, 2, 1], share=1.5)

@@ -9,6 +9,7 @@ documents, or only the token counts, without reading the rest.
 
 from __future__ import annotations
 
+import os
 import sys
 import zlib
 from array import array
@@ -157,9 +158,13 @@ def ids_checksum(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)], pa.int64())
 
 
-def token_files_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str, end_id: int = 2) -> DataFrame:
-    """Write all documents as token ids, read the files back and describe each document's ids."""
+def token_files_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write all documents as token ids, read the files back and describe each document's ids.
+
+    ``tokenizer_dir`` defaults to the folder that TOKENIZER_DIR names.
+    """
     prepare(spark)
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     path = work_path(spark, "token-ids")
     write_tokens(read_table(spark, tables_dir, "documents"), path, f"{tokenizer_dir}/word_bpe_49k.json", end_id)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", ids_checksum("ids").alias("ids_crc32"))
