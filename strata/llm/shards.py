@@ -59,7 +59,7 @@ def splitters(keys: DataFrame, parts: int, tolerance: float) -> list[tuple[int,
         hashes = F.col("hash") if step > 64 else F.lit(0).cast("bigint")
         counted = seen.groupBy(hashes.alias("h"), _prefix(step).alias("p")).agg(F.sum("size").alias("size"), F.count("*").alias("n"))
         inside: dict[int, list[tuple[int, int, int]]] = {}
-        for h, p, size, n in counted.toLocalIterator():
+        for h, p, size, n in counted.collect():  # a few rows for each boundary
             unsigned = p + (1 << (step - 1)) if step <= 64 else ((h + HALF) << (step - 64)) + p + (1 << (step - 65))
             inside.setdefault(unsigned >> ROUND_BITS, []).append((unsigned, size, n))
         left = {}
