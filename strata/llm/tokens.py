@@ -30,6 +30,8 @@ from strata.sources.files import read_table
 
 #: Words whose ids a Python worker remembers.
 CACHED_WORDS = 500_000
+#: Marks at the end of a word that are encoded apart from it.
+MARKS = b".,;:!?|*#$%&"
 
 
 #: The characters that stand for the bytes 0 to 255 in byte-level vocabularies: printable ones for themselves.
@@ -43,8 +45,8 @@ class WordEncoder:
 
     For tokenizers that ignore case and drop white space: no piece crosses a
     space, so a text's ids are those of its words in a row, and a word is
-    encoded once. Nor does a piece join a letter and the full stop or comma that
-    ends its word. Words of lower-case letters go straight to the vocabulary;
+    encoded once. Nor does a piece join letters and the marks that end their
+    word. Words of lower-case letters go straight to the vocabulary;
     all others take the tokenizer's full way.
     """
 
@@ -65,11 +67,13 @@ class WordEncoder:
             self.known.clear()
         known, tokenize = self.known, self.tokenizer.model.tokenize
         for word in {w for w in words if w not in known}:
-            end = word[-1:] if word[-1:] in (b".", b",") and word[-2:-1].isalpha() else b""
-            stem = word[:-1] if end else word
+            stem = word.rstrip(MARKS)
+            letters = stem.decode()
+            end = word[len(stem) :]
+            if end and not letters[-1:].isalnum():
+                stem, letters, end = word, word.decode(), b""
             ids = known.get(stem)
             if ids is None:
-                letters = stem.decode()
                 if stem.isalpha():
                     found = [t.id for t in tokenize(letters)]
                 elif letters.isalpha() and letters.lower() == letters and is_normalized("NFC", letters):
