@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import work_path
 
 #: Arrow batches stay near this size however long the texts are.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def prepare(spark: SparkSession) -> None:
