@@ -133,8 +133,27 @@ def _anchor_rows(batches, length: int, parts: int):
             yield pa.record_batch([pa.array(part[first]), pa.array([known] * len(first), pa.bool_()), *lists], ["part", "known", "hash", "version", "place"])
 
 
-def _repeated_anchors(batches):
-    """Of packed anchors, the places of those that different texts have, as one list for each text."""
+def _packed(version: np.ndarray, columns: dict[str, np.ndarray], parts: int) -> pa.RecordBatch:
+    """Rows of texts packed by the part that their text belongs to: one row for each part."""
+    part = (version.astype(np.uint64) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    first, lists = _lists(part[order], version[order], *[c[order].astype(np.int32) for c in columns.values()])
+    return pa.record_batch([pa.array(part[order][first]), *lists], ["part", "version", *columns])
+
+
+def _by_version(batches, names: list[str]):
+    """Packed rows of one part as one row for each text."""
+    rows = [b for b in batches if b.num_rows]
+    if rows:
+        table = pa.Table.from_batches(rows)
+        version = _flat(table, "version")
+        order = np.argsort(version, kind="stable")
+        first, lists = _lists(version[order], *[_flat(table, name)[order] for name in names])
+        yield pa.record_batch([pa.array(version[order][first]), *lists], ["version", *names])
+
+
+def _repeated_anchors(batches, parts: int):
+    """Of packed anchors, the places of those that different texts have."""
     rows = [b for b in batches if b.num_rows]
     if not rows:
         return
@@ -150,9 +169,7 @@ def _repeated_anchors(batches):
             version, place = version[order], place[order]
         found.append((version, place))
     version, place = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort(version, kind="stable")
-    first, (places,) = _lists(version[order], place[order])
-    yield pa.record_batch([pa.array(version[order][first]), places], ["version", "places"])
+    yield _packed(version, {"places": place}, parts)
 
 
 def _pieces(data: np.ndarray, place: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> np.ndarray:
@@ -244,7 +261,7 @@ def earlier_copies(rows: np.ndarray, docs: np.ndarray, column: np.ndarray, count
     return out
 
 
-def _removed_runs(batches, length: int):
+def _removed_runs(batches, length: int, parts: int):
     """Byte runs [first, last) of each document that earlier documents have, from packed pieces."""
     rows = [b for b in batches if b.num_rows]
     if not rows:
@@ -268,9 +285,7 @@ def _removed_runs(batches, length: int):
         base = start[piece] - column[piece]
         found.append((version[piece], base + first, base + last - 1 + length))
     version, first, last = (np.concatenate(x) for x in zip(*found, strict=True))
-    order = np.argsort(version, kind="stable")
-    at, lists = _lists(version[order], first[order].astype(np.int32), last[order].astype(np.int32))
-    yield pa.record_batch([pa.array(version[order][at]), *lists], ["version", "firsts", "lasts"])
+    yield _packed(version, {"firsts": first, "lasts": last}, parts)
 
 
 def _cut(batches, length: int):
@@ -312,20 +327,25 @@ def cut_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_
     )
     lowest = stored(rows.groupBy("version").agg(F.min("doc").alias("doc")), "lowest-copies")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def exchanged(packed: DataFrame) -> DataFrame:
+        return packed.repartitionById(parts, F.col("part"))
+
     packed = rows.where(F.octet_length("text") >= length).select("text", "version").mapInArrow(
         lambda b: _anchor_rows(b, length, parts), "part int, known boolean, hash array<bigint>, version array<bigint>, place array<int>"
     )
-    repeated = packed.repartitionById(parts, F.col("part")).mapInArrow(_repeated_anchors, "version bigint, places array<int>")
-    places = stored(repeated, "repeated-anchors").groupBy("version").agg(F.flatten(F.collect_list("places")).alias("places"))
+    repeated = exchanged(packed).mapInArrow(lambda b: _repeated_anchors(b, parts), "part int, version array<bigint>, places array<int>")
+    places = exchanged(repeated).mapInArrow(lambda b: _by_version(b, ["places"]), "version bigint, places array<int>")
     places = stored(places.join(lowest, "version"), "repeated-places")
     pieces = rows.join(places, ["version", "doc"]).select("doc", "version", "text", "places")
     pieces = pieces.mapInArrow(
         lambda b: _piece_rows(b, length, parts),
         "part int, done boolean, doc array<bigint>, version array<bigint>, start array<int>, count array<int>, column array<int>, bytes binary",
     )
-    runs = pieces.repartitionById(parts, F.col("part")).mapInArrow(lambda b: _removed_runs(b, length), "version bigint, firsts array<int>, lasts array<int>")
-    runs = stored(runs, "repeated-runs").groupBy("version")
-    runs = runs.agg(F.flatten(F.collect_list("firsts")).alias("firsts"), F.flatten(F.collect_list("lasts")).alias("lasts"))
+    runs = exchanged(pieces).mapInArrow(
+        lambda b: _removed_runs(b, length, parts), "part int, version array<bigint>, firsts array<int>, lasts array<int>"
+    )
+    runs = exchanged(runs).mapInArrow(lambda b: _by_version(b, ["firsts", "lasts"]), "version bigint, firsts array<int>, lasts array<int>")
     known = stored(lowest.withColumnRenamed("doc", "lowest").join(runs, "version", "left"), "removed-runs")
     joined = rows.join(known, "version").select("id", "text", "doc", "lowest", "firsts", "lasts")
     kind = docs.select(id_col).schema[0].dataType.simpleString()
