@@ -6,12 +6,12 @@ fractions are settled by pivotal rounding: two documents exchange expected words
 until one of them is certainly in or out, and the other goes on with what is
 left. The exchange keeps the expected words.
 
-Documents are settled in small blocks. What is left of each block meets the
-rest of other blocks in the next level of a tree, until one document per source
+Documents are settled in small blocks. What is left of each block meets the rest
+of other blocks in the next level of a tree, until one document per source
 remains. One block of each source waits until then. It is settled from the
 longest document to the shortest, each taking over the words that the earlier
-ones left open, so a source misses its target by part of a short document. All
-randomness is a hash of ids: a rerun takes the same documents.
+ones left open, so a source misses its target by less than one document, usually
+a short one. All randomness is a hash of ids: a rerun takes the same documents.
 """
 
 from __future__ import annotations
