@@ -126,5 +126,5 @@ def batch_from_path(df: DataFrame, label: str) -> DataFrame:
     """
     if label in df.columns:
         return df
-    raw = F.regexp_extract(F.col("_metadata.file_path"), f"/{re.escape(label)}=([^/]*)/[^/]*$", 1)
+    raw = F.regexp_extract(F.col("_metadata.file_path"), f"/{re.escape(label)}=([^/]*)/", 1)
     return df.select("*", decode_path_value(raw, twice=True).alias(label))

@@ -22,10 +22,14 @@ def dedup_cascade(
     df: DataFrame,
     key_sets: Sequence[Sequence[str]],
     order: Sequence[Order] = (),
+    orders: Sequence[Sequence[Order]] | None = None,
 ) -> DataFrame:
-    """``dedup_by_key`` once per key set, in order; the grain changes each time."""
-    for keys in key_sets:
-        df = dedup_by_key(df, keys, order)
+    """``dedup_by_key`` once per key set, in order; the grain changes each time.
+
+    ``orders`` gives each step its own order; without it all steps use ``order``.
+    """
+    for keys, step_order in zip(key_sets, orders or [order] * len(key_sets), strict=True):
+        df = dedup_by_key(df, keys, step_order)
     return df
 
 

@@ -43,5 +43,11 @@ HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 def partition_path(root: str, columns: Sequence[str], values: Sequence[object]) -> str:
     """The folder of one partition (several levels), NULL values included."""
-    parts = [f"{k}={HIVE_NULL if v is None else escape_partition_value(str(v))}" for k, v in zip(columns, values)]
+
+    def spelled(v: object) -> str:
+        if v is None or v == "":
+            return HIVE_NULL
+        return escape_partition_value(str(v).lower() if isinstance(v, bool) else str(v))
+
+    parts = [f"{k}={spelled(v)}" for k, v in zip(columns, values)]
     return "/".join([root.rstrip("/"), *parts])

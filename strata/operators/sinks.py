@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.columns import stamp_batch
-from strata.operators.partitions import escape_partition_value, partition_dir, partition_path
+from strata.operators.partitions import decode_path_value, escape_partition_value, partition_dir, partition_path
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,8 @@ def write_batch(
         written: set[tuple] = set()
         if stored:
             # Only a rerun pays for listing the new rows' partitions.
-            written = {tuple(r) for r in stamped.select(*partition_by).distinct().collect()}
+            # An empty text is stored as NULL.
+            written = {tuple(None if v == "" else v for v in r) for r in stamped.select(*partition_by).distinct().collect()}
         write_partitions(stamped, path, [*partition_by, label], fmt, options)
         data_schema = stamped.drop(*partition_by, label).schema
         for values in stored - written:
@@ -155,11 +156,11 @@ def write_layout(
 
 
 def live_files(spark: SparkSession, table_path: str, fmt: str = "parquet") -> DataFrame:
-    """One row per data file holding rows of the table, ``file_path`` once each."""
+    """One row per data file holding rows of the table, ``file_path`` once each, as Spark reads it."""
     return (
         spark.read.format(fmt)
         .load(table_path)
-        .select(F.col("_metadata.file_path").alias("file_path"))
+        .select(decode_path_value(F.col("_metadata.file_path")).alias("file_path"))
         .distinct()
     )
 

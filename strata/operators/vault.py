@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.merge import table_exists
 from strata.operators.ordering import first_values
 from strata.operators.partitions import escape_partition_value, partition_dir
 from strata.session import materialize
@@ -101,14 +102,6 @@ def read_log(spark: SparkSession, log_path: str, id_label: str = "id") -> DataFr
     return read_partitioned(spark, log_path, ["job", id_label])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def _same_schema(a: T.StructType, b: T.StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
@@ -120,7 +113,7 @@ def vault_merge(spark: SparkSession, pairs: DataFrame, vault_path: str) -> DataF
     ever appended to, never overwritten by the current run.
     """
     pairs = pairs.distinct()
-    if not _exists(spark, vault_path):
+    if not table_exists(spark, vault_path):
         pairs.write.mode("append").parquet(vault_path)
         return spark.read.parquet(vault_path)
     vault = spark.read.parquet(vault_path)
@@ -182,7 +175,7 @@ def vault_by_job(
     """``vault_merge`` into the job's own partition of a job-partitioned vault."""
     pairs = pairs.distinct()
     job_dir = partition_dir(vault_path, job_column, job)
-    if _exists(spark, job_dir):
+    if table_exists(spark, job_dir):
         held = spark.read.parquet(job_dir)
         if not _same_schema(held.schema, pairs.schema):
             raise ValueError("vault schema differs from pairs")
