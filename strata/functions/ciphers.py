@@ -112,9 +112,13 @@ def _byte(i: Column) -> Column:
     return F.unhex(F.lpad(F.hex(i), 2, "0"))
 
 
-def _random16(key: bytes) -> Column:
-    """Sixteen secure random bytes: the IV ``aes_encrypt`` draws in CBC mode."""
-    return F.substring(F.aes_encrypt(F.lit(bytearray()), _key(key), F.lit("CBC")), 1, 16)
+def _random16(plain: Column, key: bytes) -> Column:
+    """Sixteen secure random bytes for each row: the IV ``aes_encrypt`` draws in CBC mode.
+
+    It encrypts the row's own value, because Spark evaluates a call on constants
+    once for all rows.
+    """
+    return F.substring(F.aes_encrypt(plain, _key(key), F.lit("CBC")), 1, 16)
 
 
 def _parts(token: Column) -> Column:
@@ -217,7 +221,7 @@ def cfb_encrypt(plain: Column, key: bytes) -> Column:
     def token(iv: Column) -> Column:
         return F.concat_ws("|", _hb(_cfb8(plain, iv, key, False)), _hb(iv))
 
-    return _bind(_random16(key), token)
+    return _bind(_random16(plain, key), token)
 
 
 def cfb_decrypt(token: Column, key: bytes) -> Column:
@@ -247,7 +251,7 @@ def ctr_encrypt(plain: Column, key: bytes) -> Column:
         ct = _xor(plain, ctr_keystream(nonce, counter, F.length(plain), key))
         return F.concat_ws("|", _hb(ct), counter.cast("string"), _hb(nonce))
 
-    return _bind(_random16(key), token)
+    return _bind(_random16(plain, key), token)
 
 
 def ctr_decrypt(token: Column, key: bytes) -> Column:

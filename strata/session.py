@@ -42,18 +42,10 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy per-value work.
-
-    A table stored as a few large row groups scans as a few partitions, so a
-    costly per-row step (a Python tokeniser, a byte-wise cipher) would run on a
-    few cores. When the input has fewer partitions than the cluster has cores it
-    is redistributed round-robin; larger inputs are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+def remove_work(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run made with ``work_path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def ship_with_tasks(*modules) -> None:

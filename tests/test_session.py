@@ -1,18 +1,22 @@
-"""Session helpers: spreading small inputs, the shared work folder."""
+"""Session helpers: the shared work folder."""
 
-from strata.session import checkpoint_root, spread, work_path
+import pytest
+from pyspark.errors import AnalysisException
 
-
-def test_spread_only_redistributes_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == cores
-    large = spark.range(100).repartition(cores * 2)
-    assert spread(large) is large
-    assert sorted(r.id for r in spread(small).collect()) == list(range(100))
+from strata.session import checkpoint_root, remove_work, work_path
 
 
 def test_work_paths_are_fresh_and_under_the_shared_folder(spark):
     root = checkpoint_root(spark)
     a, b = work_path(spark, "x"), work_path(spark, "x")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_removed_work_is_gone_and_other_work_stays(spark):
+    a, b = work_path(spark, "x"), work_path(spark, "x")
+    for path in (a, b):
+        spark.range(3).write.parquet(path)
+    remove_work(spark, a)
+    assert spark.read.parquet(b).count() == 3
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(a)
