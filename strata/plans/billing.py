@@ -22,7 +22,7 @@ from strata.operators.batches import latest_snapshot
 from strata.operators.catalog import register_table
 from strata.operators.columns import conform
 from strata.operators.sinks import write_batch, write_partitions
-from strata.sources.files import read_partitioned, read_table, scan_batch
+from strata.sources.files import read_table, scan_batch
 
 LABEL = "execution_ts"
 
@@ -268,6 +268,11 @@ def run_billing_batch(
     return build_fact_batch(spark, roots["integration"], roots["business"], batch, fact_table)
 
 
+def read_integration(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """All batches of an integration folder by its contract, so a folder without any row reads as empty."""
+    return spark.read.schema(", ".join(f"{name} {type_name}" for _, name, type_name in CONTRACTS[kind])).parquet(path)
+
+
 def publish_snapshot(
     spark: SparkSession,
     landing: DataFrame,
@@ -284,7 +289,7 @@ def publish_snapshot(
     result = snapshot(landing, kind)
     write_partitions(result, integration_path, [LABEL])
     register_table(spark, table_name, integration_path, result.schema, [LABEL])
-    return latest_snapshot(read_partitioned(spark, integration_path, [LABEL]), LABEL).select(*result.columns)
+    return latest_snapshot(read_integration(spark, integration_path, kind), LABEL).select(*result.columns)
 
 
 def publish_fact_from_latest(
@@ -301,7 +306,7 @@ def publish_fact_from_latest(
     """
     root = integration_root.rstrip("/")
     current = {
-        kind: latest_snapshot(read_partitioned(spark, f"{root}/{kind}", [LABEL]), LABEL)
+        kind: latest_snapshot(read_integration(spark, f"{root}/{kind}", kind), LABEL)
         for kind in ("invoice", "credit_line", "credit_note")
     }
     fact = billing_fact(current["invoice"], current["credit_line"], current["credit_note"], run_id)

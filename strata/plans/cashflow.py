@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.rules import classify_prefix_expr
+from strata.operators.batches import latest_snapshot
 from strata.operators.catalog import sql_model
 from strata.sources.files import read_table
 
@@ -95,3 +96,32 @@ def open_invoice_forecast(invoices: DataFrame) -> DataFrame:
 
 def open_invoice_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return open_invoice_forecast(read_table(spark, tables_dir, "invoice_landing"))
+
+
+def invoice_aging(landing: DataFrame, receipts: DataFrame, as_of: str) -> DataFrame:
+    """Open invoice amounts per branch and overdue bucket at the end of day ``as_of`` (yyyy-MM-dd).
+
+    Invoices come from the landing batch that was current then and count with
+    what their receipts up to that day leave open. Exact repeats count once;
+    overpaid invoices offset nothing.
+    """
+    day = F.lit(as_of).cast("date")
+    seen = landing.where(F.substring("execution_ts", 1, 8) <= F.date_format(day, "yyyyMMdd"))
+    invoices = latest_snapshot(seen, "execution_ts").where("DocStatus = 'O' and CANCELED = 'N'").distinct()
+    received = (
+        receipts.where("Canceled = 'N'").where(F.to_date("PayDate") <= day).distinct()
+        .groupBy("COD_FILIAL", F.col("BaseEntry").alias("DocEntry")).agg(F.sum("SumApplied").alias("received"))
+    )
+    unpaid = F.col("DocTotal") - F.coalesce("received", F.lit(0))
+    late = F.datediff(day, F.to_date("DocDueDate"))
+    bucket = F.when(late.isNull(), "no due date").when(late < 0, "not due")
+    for most, name in ((30, "0-30"), (60, "31-60"), (90, "61-90"), (180, "91-180")):
+        bucket = bucket.when(late <= most, name)
+    rows = invoices.join(received, ["COD_FILIAL", "DocEntry"], "left").select("COD_FILIAL", bucket.otherwise("over 180").alias("bucket"), unpaid.alias("open"))
+    totals = rows.where("open > 0").groupBy("COD_FILIAL", "bucket").agg(F.count("*").alias("invoices"), F.sum("open").alias("open_amount"))
+    return totals.withColumn("open_amount", F.col("open_amount").cast("decimal(38,6)"))
+
+
+def invoice_aging_job(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-03") -> DataFrame:
+    """Receivables aging of billing documents on a given day."""
+    return invoice_aging(read_table(spark, tables_dir, "invoice_landing"), read_table(spark, tables_dir, "invoice_receipts"), as_of)
