@@ -58,7 +58,8 @@ def register_table(
     columns are declared with the types in ``schema``, so text batch ids stay
     text. A job that knows the partitions it wrote passes them as
     ``new_partitions`` and only those are added to an existing table; otherwise
-    every partition folder is listed (``MSCK REPAIR``). Refreshes cached file
+    every partition folder is listed (``MSCK REPAIR``). An existing table gains the
+    columns it lacks. Refreshes cached file
     listings after every call.
     """
     if disabled or not name or "." not in name:
@@ -79,6 +80,8 @@ def register_table(
         spark.sql(
             f"CREATE TABLE {_quote(name)} ({columns}) USING {fmt} {partition_clause} LOCATION '{path}'"
         )
+    else:
+        evolve_table(spark, name, schema, partition_by)
     if partition_by and new_partitions is not None and not created:
         for spec in new_partitions:
             values = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items())
@@ -125,8 +128,8 @@ def table_location(spark: SparkSession, name: str) -> str | None:
     return location.rstrip("/")
 
 
-def evolve_table(spark: SparkSession, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> list[str]:
-    """Add to ``name`` the data columns of ``df`` it lacks; never drop or retype.
+def evolve_table(spark: SparkSession, name: str, df: DataFrame | T.StructType, partition_by: Sequence[str] = ()) -> list[str]:
+    """Add to ``name`` the data columns of ``df`` (or of a schema) it lacks; never drop or retype.
 
     Names match without case. A new partition column only logs a warning, since
     a table's partitioning cannot change in place. Returns the added names.
@@ -138,7 +141,7 @@ def evolve_table(spark: SparkSession, name: str, df: DataFrame, partition_by: Se
     }
     added: list[str] = []
     new_fields: list[T.StructField] = []
-    for f in df.schema.fields:
+    for f in (df if isinstance(df, T.StructType) else df.schema).fields:
         if f.name.lower() in existing:
             continue
         if f.name in partition_by or f.name.lower() in table_partitions:
@@ -200,13 +203,13 @@ def table_overwrite_partitions(df: DataFrame, name: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def sql_model(spark: SparkSession, name: str, sql: str, materialized: str = "view") -> DataFrame:
-    """A named SELECT kept as a temporary view or saved as a table."""
+def sql_model(spark: SparkSession, name: str, sql: str, materialized: str = "view", path: str | None = None) -> DataFrame:
+    """A named SELECT kept as a temporary view or saved as a table, at ``path`` if given."""
     df = spark.sql(sql)
     if materialized == "view":
         df.createOrReplaceTempView(name)
     elif materialized == "table":
-        table_replace(df, name)
+        table_replace(df, name, path=path)
     else:
         raise ValueError(f"unknown materialization {materialized!r}")
     return spark.table(name)

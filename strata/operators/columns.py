@@ -23,13 +23,17 @@ def lenient_cast(c: Column, source: T.DataType, target: T.DataType | str) -> Col
 
     Text to an integer type ignores surrounding spaces and truncates a fraction
     toward zero (' 12' gives 12, '1.5' gives 1), as non-ANSI casts do; the text
-    is read as a decimal first because an ANSI cast refuses the fraction.
+    is read as a decimal first because an ANSI cast refuses the fraction. Text to
+    a timestamp must be written ``yyyy-MM-dd HH:mm:ss``; a plain cast would also
+    take a lone time or year and fill in the rest.
     """
     target_type = T._parse_datatype_string(target) if isinstance(target, str) else target
     if isinstance(source, T.StringType) and isinstance(target_type, _INTEGRAL):
         return F.trim(c).try_cast("decimal(38,18)").try_cast(target_type)
     if isinstance(source, T.StringType) and isinstance(target_type, (T.DecimalType, T.FloatType, T.DoubleType)):
         return F.trim(c).try_cast(target_type)
+    if isinstance(source, T.StringType) and isinstance(target_type, T.TimestampType):
+        return F.try_to_timestamp(F.trim(c), F.lit("yyyy-MM-dd HH:mm:ss"))
     return c.try_cast(target_type)
 
 

@@ -27,15 +27,18 @@ from strata.sources.files import read_table
 MODELS = Path(__file__).parent / "models"
 
 
-def cash_flow_mart(spark: SparkSession, titles: DataFrame, mart_name: str = "mart_cash_flow", materialized: str = "view") -> DataFrame:
-    """Run the staging and mart models over ``titles``; returns the mart."""
+def cash_flow_mart(spark: SparkSession, titles: DataFrame, mart_name: str = "mart_cash_flow", path: str | None = None) -> DataFrame:
+    """Run the staging and mart models over ``titles``; returns the mart.
+
+    The mart is a table stored at ``path``, or a view when no path is given.
+    """
     titles.createOrReplaceTempView("cash_flow_titles")
     sql_model(spark, "stg_title_receipts", (MODELS / "stg_title_receipts.sql").read_text(encoding="utf-8"), "view")
-    return sql_model(spark, mart_name, (MODELS / "mart_cash_flow.sql").read_text(encoding="utf-8"), materialized)
+    return sql_model(spark, mart_name, (MODELS / "mart_cash_flow.sql").read_text(encoding="utf-8"), "table" if path else "view", path)
 
 
-def cash_flow_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cash_flow_mart(spark, read_table(spark, tables_dir, "tuition_titles"))
+def cash_flow_mart_job(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    return cash_flow_mart(spark, read_table(spark, tables_dir, "tuition_titles"), path=path)
 
 
 # Overdue buckets: (label, largest number of days overdue), in order; the last is open-ended.

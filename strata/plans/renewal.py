@@ -60,7 +60,7 @@ def renewal_dimension(titles: DataFrame, cycles: DataFrame, as_of: dt.date) -> D
     system = classify_prefix_expr("COD_CONTRATO_ORI", SYSTEM_PREFIXES, "")
     tagged = kept.select("*", system.alias("SISTEMA"))
     joined = join_derived_key(
-        tagged, F.broadcast(cycles), tagged["SISTEMA"], "NOM_CICLO", drop=["NOM_SISTEMA", "NUM_ANO", "NUM_SEMESTRE", "DAT_INICIO_REMAT"]
+        tagged, cycles, tagged["SISTEMA"], "NOM_CICLO", drop=["NOM_SISTEMA", "NUM_ANO", "NUM_SEMESTRE", "DAT_INICIO_REMAT"]
     )
     return joined.select(*TITLE_COLUMNS, "SISTEMA", "NOM_CICLO")
 

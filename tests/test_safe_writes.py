@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from strata.functions.ciphers import cfb_encrypt, ctr_encrypt
 from strata.functions.json import repair_json_booleans_expr
+from strata.operators.catalog import publish_table
 from strata.operators.columns import batch_from_path
 from strata.operators.merge import merge_by_key, merge_evolving, upsert_latest
 from strata.operators.sinks import file_manifest, write_batch
-from strata.plans import billing, cashflow, lookups
+from strata.plans import billing, cashflow, jobs, lookups
 from strata.sqlfiles import sql_text
 from tests.conftest import assert_same_rows
 
@@ -98,3 +99,28 @@ def test_empty_landing_tables_give_empty_snapshots_and_facts_without_notes(spark
 )
 def test_jobs_match_their_statements(spark, sf_dir, duck, job, module, name):
     assert_same_rows(job(spark, sf_dir), duck, sql_text(module.__file__, name))
+
+
+def test_publishing_a_wider_output_widens_its_table(spark, scratch_dir):
+    path, name = f"{scratch_dir}/business/wider", "t_business.wider"
+    publish_table(spark, spark.createDataFrame([(1,)], "a int"), path, name)
+    publish_table(spark, spark.createDataFrame([(1, "x")], "a int, b string"), path, name)
+    assert rows(spark.table(name)) == [(1, "x")]
+
+
+def run(spark, source, data, mode, previous=None, **output):
+    spark.createDataFrame(data, "k int, v int").write.mode("overwrite").parquet(source)
+    job = jobs.Job("t", [jobs.InputSpec("in", source, since_column="v" if previous else None)], jobs.passthrough, jobs.OutputSpec(mode=mode, **output))
+    return rows(jobs.run_job(spark, job, "r1", previous).select("k", "v"))
+
+
+def test_configured_jobs_merge_by_order_and_write_named_tables(spark, scratch_dir):
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    merge = {"path": out, "keys": ["k"], "order_by": ["v"]}
+    assert run(spark, source, [(1, 1)], "merge", **merge) == [(1, 1)]
+    assert run(spark, source, [(1, 2), (1, 3), (2, 1)], "merge", **merge) == [(1, 3), (2, 1)]
+    assert run(spark, source, [(3, 1)], "merge_evolving", path=f"{out}2", keys=["k"]) == [(3, 1)]
+    named = {"table_name": "job_table", "partition_by": ["k"], "path": f"{out}3"}
+    assert run(spark, source, [(1, 1), (2, 1)], "table_replace", **named) == [(1, 1), (2, 1)]
+    assert run(spark, source, [(2, 5)], "table_partitions", **named) == [(1, 1), (2, 5)]
+    assert run(spark, source, [(1, 1), (2, 9)], "replace", previous="5", path=f"{out}4") == [(2, 9)]
