@@ -1,24 +1,12 @@
-"""Sort keys and skew-safe "one row per key" selection.
-
-Picking one row per key with ``row_number()`` over a window sends every row of a
-key to one task, so a key holding a third of the table becomes one task holding
-a third of the table. Here the choice is an aggregate instead: ``min`` over a
-struct whose leading fields encode the wanted order. ``min`` is combined on the
-map side before the shuffle, so each map task forwards at most one row per key.
-
-``order_key`` turns a column and a direction into an expression whose ascending
-order is the wanted order, with NULLs first or last, so that mixed directions
-fit into one struct comparison.
-"""
+"""Sort keys and skew-safe "one row per key" selection."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -38,34 +26,12 @@ def desc(column: str, nulls_last: bool = True) -> Order:
     return Order(column, True, nulls_last)
 
 
-def _descending_value(c: Column, dtype: T.DataType) -> Column:
-    """An expression whose ascending order is the descending order of ``c``."""
-    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return F.bitwise_not(c.cast("long"))
-    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        return -c
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.bitwise_not(F.unix_micros(c.cast("timestamp")))
-    if isinstance(dtype, T.DateType):
-        return -F.unix_date(c)
-    if isinstance(dtype, T.BooleanType):
-        return ~c
-    if isinstance(dtype, (T.StringType, T.BinaryType)):
-        raw = F.encode(c, "UTF-8") if isinstance(dtype, T.StringType) else c
-        # Complement every hex digit of the bytes and end with a character above
-        # 'F': a longer text then sorts before its own prefix, which reverses
-        # byte order, and byte order of UTF-8 is code point order.
-        return F.concat(F.translate(F.hex(raw), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
-    raise TypeError(f"no descending order for type {dtype.simpleString()}")
-
-
-def order_key(df: DataFrame, order: Order) -> Column:
-    """A struct whose ascending order is ``order`` applied to its column."""
-    dtype = df.schema[order.column].dataType
+def sort_column(order: Order) -> Column:
+    """The sort expression of one criterion."""
     c = F.col(order.column)
-    value = _descending_value(c, dtype) if order.descending else c
-    null_flag = c.isNull() if order.nulls_last else c.isNotNull()
-    return F.struct(null_flag.alias("n"), value.alias("v"))
+    if order.descending:
+        return c.desc_nulls_last() if order.nulls_last else c.desc_nulls_first()
+    return c.asc_nulls_last() if order.nulls_last else c.asc_nulls_first()
 
 
 def pick_first(
@@ -79,19 +45,14 @@ def pick_first(
     NULL keys form one group. With ``tie_break_all`` rows still tied after
     ``order`` are ordered by all columns in column order (ascending, NULLs last),
     so the result is deterministic. Columns and their order are unchanged.
+
+    Spark keeps only each task's first row per key before the shuffle, so a hot
+    key costs one row per task.
     """
-    columns = df.columns
-    criteria = list(order)
-    if tie_break_all:
-        criteria += [asc(c) for c in columns]
-    sort_fields = [order_key(df, o).alias(f"k{i}") for i, o in enumerate(criteria)]
-    row = F.struct(*[F.col(c) for c in columns]).alias("row")
-    best = F.min(F.struct(*sort_fields, row)).alias("best")
-    # Key columns come straight from the grouping, so the result keeps its hash
-    # partitioning by key and a following join on the key needs no new shuffle.
-    return df.groupBy(*keys).agg(best).select(
-        *[F.col(c) if c in keys else F.col("best.row")[c].alias(c) for c in columns]
-    )
+    number = "row number of key"
+    criteria = list(order) + ([asc(c) for c in df.columns] if tie_break_all else [])
+    within = Window.partitionBy(*keys).orderBy(*[sort_column(o) for o in criteria])
+    return df.withColumn(number, F.row_number().over(within)).where(F.col(number) == 1).drop(number)
 
 
 def first_values(

@@ -25,7 +25,7 @@ def test_portfolio_has_no_cartesian_product_and_no_row_fan_out(spark, sf_dir):
 
 def test_portfolio_pre_aggregates_before_shuffles(spark, sf_dir):
     plan = _plan(portfolio.collection_portfolio_job(spark, sf_dir))
-    assert "partial_min" in plan
+    assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_snapshot_reads_only_needed_columns(spark, sf_dir):
