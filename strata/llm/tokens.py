@@ -151,7 +151,8 @@ def read_tokens(spark: SparkSession, path: str, first: int | None = None, last:
         rows = rows.where(F.col("doc_id") >= first)
     if last is not None:
         rows = rows.where(F.col("doc_id") <= last)
-    return rows.join(parts, "part").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids")
+    # One row for each file: small enough for every executor, and the ids stay where they are.
+    return rows.join(F.broadcast(parts), "part").select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 @F.arrow_udf(T.LongType())
