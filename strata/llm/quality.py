@@ -86,7 +86,7 @@ class LabelledVectors:
 def fit(
     docs: DataFrame, labels: DataFrame, label_col: str, documents: int = 4000, dimensions: int = 64, neighbours: int = 15,
     id_col: str = "doc_id", text_col: str = "text",
-) -> LabelledVectors:
+) -> LabelledVectors:
     """Latent vectors of about ``documents`` labelled documents, chosen by a hash of the id.
 
     Labels are 0 or 1. Labels without a document and NULL labels teach nothing;

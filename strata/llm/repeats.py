@@ -333,7 +333,7 @@ def cut_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_
 
     packed = rows.where(F.octet_length("text") >= length).select("text", "version").mapInArrow(
         lambda b: _anchor_rows(b, length, parts), "part int, known boolean, hash array<bigint>, version array<bigint>, place array<int>"
-    )
+    )
     repeated = exchanged(packed).mapInArrow(lambda b: _repeated_anchors(b, parts), "part int, version array<bigint>, places array<int>")
     places = exchanged(repeated).mapInArrow(lambda b: _by_version(b, ["places"]), "version bigint, places array<int>")
     places = stored(places.join(lowest, "version"), "repeated-places")
