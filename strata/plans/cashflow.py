@@ -114,7 +114,7 @@ def invoice_aging(landing: DataFrame, receipts: DataFrame, as_of: str) -> DataFr
     received = (
         receipts.where("Canceled = 'N'").where(F.to_date("PayDate") <= day).distinct()
         .groupBy("COD_FILIAL", F.col("BaseEntry").alias("DocEntry")).agg(F.sum("SumApplied").alias("received"))
-    )
+    )
     unpaid = F.col("DocTotal") - F.coalesce("received", F.lit(0))
     late = F.datediff(day, F.to_date("DocDueDate"))
     bucket = F.when(late.isNull(), "no due date").when(late < 0, "not due")
@@ -128,3 +128,30 @@ def invoice_aging(landing: DataFrame, receipts: DataFrame, as_of: str) -> DataFr
 def invoice_aging_job(spark: SparkSession, tables_dir: str, as_of: str = "2024-03-03") -> DataFrame:
     """Receivables aging of billing documents on a given day."""
     return invoice_aging(read_table(spark, tables_dir, "invoice_landing"), read_table(spark, tables_dir, "invoice_receipts"), as_of)
+
+
+def invoice_settlement(landing: DataFrame, receipts: DataFrame) -> DataFrame:
+    """What each invoice was billed, has received and still owes, and the money that fits no invoice.
+
+    Receipts without an invoice give a row per unknown document, and one per
+    branch for money on account, so the received amounts add up to all receipts.
+    """
+    keys = ["COD_FILIAL", "DocEntry"]
+    invoices = latest_snapshot(landing, "execution_ts").distinct().select(*keys, "DocStatus", "CANCELED", "DocTotal", F.lit(True).alias("billed"))
+    paid = receipts.where("Canceled = 'N'").distinct().groupBy("COD_FILIAL", F.col("BaseEntry").alias("DocEntry"))
+    paid = paid.agg(F.sum("SumApplied").alias("sum"), F.max("PayDate").alias("last_paid"), F.lit(True).alias("paid"))
+    received = F.coalesce("sum", F.lit(0)).cast("decimal(38,6)")
+    left = F.col("DocTotal") - F.coalesce("sum", F.lit(0))
+    settlement = (
+        F.when(F.col("billed").isNull(), "NO INVOICE").when(F.col("paid").isNull(), "UNPAID")
+        .when(left == 0, "PAID").when(left < 0, "OVERPAID").otherwise("PARTIAL")
+    )
+    return invoices.join(paid, keys, "full").select(
+        *keys, "DocStatus", "CANCELED", "DocTotal", received.alias("received"), "last_paid",
+        left.cast("decimal(38,6)").alias("open_amount"), settlement.alias("settlement"),
+    )
+
+
+def invoice_settlement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipts reconciled with the current invoices."""
+    return invoice_settlement(read_table(spark, tables_dir, "invoice_landing"), read_table(spark, tables_dir, "invoice_receipts"))

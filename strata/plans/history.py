@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.batches import latest_batch_ids, previous_batch
@@ -79,3 +79,32 @@ def reason_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("COD_RA_ICMD").alias("person"), F.col("STA_COBRANCA_CMD").alias("reason")
     )
     return union_distinct(unpaid, credit)
+
+
+def invoice_history(landing: DataFrame, keys=("COD_FILIAL", "DocEntry"), ignore=("UpdateDate",)) -> DataFrame:
+    """One row per version of each document, from all batches of a landing table.
+
+    A version lasts over consecutive batches in which no column changes but those
+    in ``ignore``. ``valid_from`` is its first batch and ``valid_to`` the next batch
+    after it, NULL while it is current. A document that vanishes ends its version,
+    and starts a new one when it returns. Each document's few batches are ordered
+    by themselves, so no key gathers more rows than there are batches.
+    """
+    compared = [c for c in landing.columns if c not in ignore and c != LABEL]
+    ids = landing.select(LABEL).distinct()
+    every = Window.orderBy(LABEL)  # one row for each batch
+    batches = ids.select(LABEL, F.row_number().over(every).alias("batch"), F.lead(LABEL).over(every).alias("next_id"))
+    rows = landing.select(*compared, LABEL).distinct().join(batches, LABEL)
+    document = Window.partitionBy(*keys).orderBy("batch")
+    state = F.struct(*compared)
+    goes_on = (F.lag("batch").over(document) == F.col("batch") - 1) & F.lag(state).over(document).eqNullSafe(state)
+    marked = rows.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("version", F.sum("starts").over(document))
+    last = F.row_number().over(Window.partitionBy(*keys, "version").orderBy(F.col("batch").desc()))
+    first_id = F.min(LABEL).over(Window.partitionBy(*keys, "version"))
+    versions = marked.withColumn("last", last).withColumn("valid_from", first_id).where("last = 1")
+    return versions.select(*compared, "valid_from", F.col("next_id").alias("valid_to"))
+
+
+def invoice_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of all invoices in the landing table."""
+    return invoice_history(read_table(spark, tables_dir, "invoice_landing"))

@@ -11,7 +11,7 @@ from strata.operators.catalog import publish_table
 from strata.operators.columns import batch_from_path
 from strata.operators.merge import merge_by_key, merge_evolving, upsert_latest
 from strata.operators.sinks import file_manifest, write_batch
-from strata.plans import billing, cashflow, jobs, lookups
+from strata.plans import billing, cashflow, history, jobs, lookups
 from strata.sqlfiles import sql_text
 from tests.conftest import assert_same_rows
 
@@ -95,6 +95,8 @@ def test_empty_landing_tables_give_empty_snapshots_and_facts_without_notes(spark
         (lookups.enrolment_reasons_by_contract_job, lookups, "enrolment_reasons_by_contract"),
         (lookups.one_contract_per_person_job, lookups, "one_contract_per_person"),
         (cashflow.invoice_aging_job, cashflow, "invoice_aging"),
+        (cashflow.invoice_settlement_job, cashflow, "invoice_settlement"),
+        (history.invoice_history_job, history, "invoice_history"),
     ],
 )
 def test_jobs_match_their_statements(spark, sf_dir, duck, job, module, name):
