@@ -161,11 +161,14 @@ def identify(text: Column, trees: ContextTrees) -> Column:
     text. Texts that are NULL, empty or without a letter are ``und`` with 0.
     Equal code lengths go to the language that sorts first.
     """
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(trees)  # bounded by its table_bytes
+    ship_with_tasks(sys.modules[__name__], text_arrays)
+    # The plain tables (bounded by table_bytes) travel; the class comes with the task's code.
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(vars(trees))
 
     @F.pandas_udf("lang string, score double")
     def language(texts: pd.Series) -> pd.DataFrame:
-        model = shared.value
+        model = ContextTrees.__new__(ContextTrees)
+        vars(model).update(shared.value)
         lengths = model.code_lengths(pa.array(texts, pa.large_string(), from_pandas=True))
         best = lengths.argmin(1)
         odds = np.exp2(np.maximum(lengths.min(1, keepdims=True) - lengths, -1000.0))

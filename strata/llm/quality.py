@@ -110,11 +110,15 @@ def fit(
 
 def quality(text: Column, model: LabelledVectors) -> Column:
     """Scores from 0 to 1, higher when label 1 is likelier; NULL texts count as empty."""
-    shared = SparkSession.getActiveSession().sparkContext.broadcast(model)  # a bounded sample
+    ship_with_tasks(sys.modules[__name__], text_arrays)
+    # The plain tables (of a bounded sample) travel; the class comes with the task's code.
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        out = [shared.value.scores(trigram_counts(texts.slice(at, ROWS))) for at in range(0, len(texts), ROWS)]
+        labelled = LabelledVectors.__new__(LabelledVectors)
+        vars(labelled).update(shared.value)
+        out = [labelled.scores(trigram_counts(texts.slice(at, ROWS))) for at in range(0, len(texts), ROWS)]
         return pa.array(np.concatenate(out) if out else np.zeros(0), pa.float64())
 
     return score(text)
