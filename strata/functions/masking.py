@@ -15,6 +15,7 @@ Secrets never appear in column names: every token column is aliased.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -73,8 +74,11 @@ def with_pass_through(value: Column, token: Column) -> Column:
     return F.when(value.isNull(), F.lit(None).cast("string")).when(value.isin(*PASS_THROUGH), value).otherwise(token)
 
 
-def layout_text(value: Column, salt: str, layout: str) -> Column:
+def layout_text(value: Column, salt: str | Column, layout: str) -> Column:
     """The layout with ``$SALT`` replaced by the salt, then ``$VALUE`` by the value."""
+    if isinstance(salt, Column):
+        named = {"$SALT": salt, "$VALUE": value}
+        return F.concat(*[named.get(part, F.lit(part)) for part in re.split(r"(\$SALT|\$VALUE)", layout) if part])
     parts = layout.replace("$SALT", salt).split("$VALUE")
     pieces: list[Column] = []
     for i, part in enumerate(parts):
@@ -99,12 +103,14 @@ def hash_token(text: Column, mask_type: str) -> Column:
 def hash_mask(
     value: Column,
     mask_type: str,
-    salt: str,
+    salt: str | Column,
     layout: str = "$SALT$VALUE",
     pattern: str | None = None,
 ) -> Column:
     """Salted hex digest of a value, or of the first match of ``pattern`` in it.
 
+    A salt given as a column of ``strata.session.hidden_text`` stays out of plans and logs.
+
     A value with no match of ``pattern`` gives NULL.
     """
     text = value.cast("string")

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.masking import CIPHER_TYPES, Domain, hash_mask, mask_expr, validate_policy, with_pass_through
 from strata.operators.merge import table_exists
 from strata.operators.ordering import first_values
 from strata.operators.partitions import escape_partition_value, partition_dir
-from strata.session import materialize
+from strata.session import hidden_text, materialize
 
 
 def vault_pairs(
@@ -213,6 +214,38 @@ def reidentify(
     return out
 
 
+def rotate_salt(
+    masked: DataFrame,
+    vault: DataFrame,
+    columns: Sequence[str],
+    domain: Domain,
+    salt: str,
+    masked_path: str,
+    vault_path: str,
+) -> DataFrame:
+    """Replace the tokens of ``columns`` by those of a new salt, without the clear source.
+
+    ``vault`` holds the domain's pairs under the old salt. The masked table and the
+    vault are written anew to folders that must not exist yet; the old ones stay as
+    they are, to be switched once this succeeds. A token without a pair fails the
+    write of the masked table, which comes first. Clear values are hashed before any
+    shuffle, so they are written to the new vault alone. Returns the new masked table.
+    """
+    spark = masked.sparkSession
+    clear, token = domain.field_alias, domain.mask_field_alias
+    renewed = hash_mask(F.col(clear), domain.mask_type, hidden_text(spark, salt), domain.layout)
+    out = masked
+    for i, column in enumerate(columns):
+        old, new = f"__old{i}", f"__new{i}"
+        lookup = vault.select(F.col(token).alias(old), renewed.alias(new)).where(F.col(old).isNotNull()).dropDuplicates([old])
+        found = F.coalesce(F.col(new), F.raise_error(F.lit(f"column {column}: a token has no pair in the vault")))
+        joined = out.join(lookup, F.col(column) == F.col(old), "left")
+        out = joined.select(*[with_pass_through(F.col(c), found).alias(c) if c == column else F.col(c) for c in masked.columns])
+    out.write.parquet(masked_path)
+    vault.select(clear, renewed.alias(token)).write.parquet(vault_path)
+    return spark.read.parquet(masked_path)
+
+
 def mask_and_record(
     df: DataFrame,
     fields: Sequence,
@@ -238,8 +271,6 @@ def mask_and_record(
     maps a domain to a catalog table name: that domain's vault is then the
     bucketed table of ``vault_merge_table``, stored under the vault root.
     """
-    from strata.functions.masking import CIPHER_TYPES, mask_expr, validate_policy
-
     validate_policy(fields, domains, salts)
     spark = df.sparkSession
     active = [f for f in fields if f.active]

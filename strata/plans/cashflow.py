@@ -8,6 +8,8 @@ order, the staging model as a view and the mart as a view or a table.
 Receivables aging groups the unpaid titles of each source system by how long
 they are overdue on a given date, for collection planning. The invoice forecast
 sums the open invoices of the latest billing snapshot by branch and due month.
+The inflow forecast applies past payment rates to the unpaid titles. Settlements
+and partner statements bring billing documents and receipts together.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pathlib import Path
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.rules import classify_prefix_expr
@@ -155,3 +157,88 @@ def invoice_settlement(landing: DataFrame, receipts: DataFrame) -> DataFrame:
 def invoice_settlement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Receipts reconciled with the current invoices."""
     return invoice_settlement(read_table(spark, tables_dir, "invoice_landing"), read_table(spark, tables_dir, "invoice_receipts"))
+
+
+def _month(day: Column) -> Column:
+    """The calendar month as a running number."""
+    return F.year(day) * 12 + F.month(day)
+
+
+def cash_inflow_forecast(titles: DataFrame, as_of: dt.date, months: int = 6) -> DataFrame:
+    """Expected cash from the titles unpaid at ``as_of``, per due month, for the coming months.
+
+    A title's age is the number of months since its due month. Past titles give,
+    for each age, the share of those still unpaid that were paid at that age; an
+    unpaid title is paid at these rates from ``as_of`` on. An age that no title
+    has reached has rate 0. Titles are counted by month first, so all later steps
+    work on a few rows for each pair of due and payment month.
+    """
+    now = as_of.year * 12 + as_of.month
+    settled = F.when(F.col("DAT_PAGAMENTO") < F.lit(as_of), _month(F.col("DAT_PAGAMENTO")))
+    counts = titles.groupBy(F.trunc("DAT_VENCIMENTO", "month").alias("due_month"), settled.alias("paid")).agg(
+        F.count("*").alias("titles"), F.sum("VLR_TITULO").alias("amount")
+    )
+    aged = counts.select("titles", (F.col("paid") - _month(F.col("due_month"))).alias("paid_age"), (F.lit(now - 1) - _month(F.col("due_month"))).alias("age_now"))
+    # Each group was at risk from the earliest age at which anything was paid until its payment or as_of.
+    first_age, last_age = aged.agg(F.min("paid_age")).scalar(), F.least("paid_age", "age_now")
+    at_risk = aged.withColumn("first_age", first_age).where(F.col("first_age") <= last_age)
+    ages = at_risk.withColumn("age", F.explode(F.sequence("first_age", last_age)))
+    paid_then = F.sum(F.when(F.col("paid_age") == F.col("age"), F.col("titles")).otherwise(0))
+    rates = ages.groupBy("age").agg((paid_then / F.sum("titles")).alias("rate"))
+
+    unpaid = counts.where("paid is null").select("due_month", F.col("amount").cast("decimal(38,6)").alias("open_amount"))
+    ahead = unpaid.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+    ahead = ahead.withColumn("age", F.lit(now) + F.col("ahead") - _month(F.col("due_month")))
+    rated = ahead.join(rates, "age", "left").withColumn("rate", F.coalesce("rate", F.lit(0.0)))
+    earlier = Window.partitionBy("due_month").orderBy("ahead").rowsBetween(Window.unboundedPreceding, -1)
+    still_open = F.coalesce(F.product(1 - F.col("rate")).over(earlier), F.lit(1.0))
+    return rated.select(
+        F.add_months(F.trunc(F.lit(as_of), "month"), F.col("ahead")).alias("forecast_month"), "due_month", "open_amount",
+        (F.col("open_amount").cast("double") * F.col("rate") * still_open).alias("expected_inflow"),
+    )
+
+
+def cash_inflow_forecast_job(spark: SparkSession, tables_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Six months of expected cash from unpaid tuition titles."""
+    return cash_inflow_forecast(read_table(spark, tables_dir, "tuition_titles"), as_of)
+
+
+# Kinds of statement entries, in the order in which they count within a moment.
+STATEMENT_KINDS = ("INVOICE", "CREDIT NOTE", "RECEIPT")
+
+
+def partner_statement(invoices: DataFrame, credit_notes: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Invoices, credit notes and receipts of each partner in time order with a running balance.
+
+    Documents come from the latest batch of each landing table; cancelled ones and
+    exact repeats do not count. Each day is summed first: an entry's balance is the
+    partner's total before that day plus the entries of the day up to it. So no task
+    needs to hold all entries of one partner.
+    """
+
+    def documents(landing: DataFrame, kind: int, amount: Column) -> DataFrame:
+        current = latest_snapshot(landing, "execution_ts").where("CANCELED = 'N'")
+        return current.select("CardCode", F.col("DocDate").alias("entry_date"), F.lit(kind).alias("rank"), "COD_FILIAL", F.col("DocEntry").alias("doc_entry"), F.lit(0).alias("line_num"), amount.alias("amount"))
+
+    received = receipts.where("Canceled = 'N'").select(
+        "CardCode", F.col("PayDate").alias("entry_date"), F.lit(2).alias("rank"), "COD_FILIAL",
+        F.col("RctEntry").alias("doc_entry"), F.col("LineNum").alias("line_num"), (-F.col("SumApplied")).alias("amount"),
+    )
+    documented = documents(invoices, 0, F.col("DocTotal")).unionByName(documents(credit_notes, 1, -F.col("DocTotal")))
+    entries = documented.unionByName(received).distinct().withColumn("day", F.to_date("entry_date"))
+
+    days = entries.groupBy("CardCode", "day").agg(F.sum("amount").alias("moved"))
+    past = Window.partitionBy("CardCode").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = days.select("CardCode", "day", F.coalesce(F.sum("moved").over(past), F.lit(0)).alias("opening"))
+    so_far = Window.partitionBy("CardCode", "day").orderBy("entry_date", "rank", "COD_FILIAL", "doc_entry", "line_num").rowsBetween(Window.unboundedPreceding, 0)
+    balance = (F.col("opening") + F.sum("amount").over(so_far)).cast("decimal(38,6)")
+    kind = F.element_at(F.array(*[F.lit(k) for k in STATEMENT_KINDS]), F.col("rank") + 1)
+    return entries.join(opening, ["CardCode", "day"]).select(
+        "CardCode", "entry_date", kind.alias("kind"), "COD_FILIAL", "doc_entry", "line_num", "amount", balance.alias("balance")
+    )
+
+
+def partner_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account statements of all business partners."""
+    tables = [read_table(spark, tables_dir, name) for name in ("invoice_landing", "credit_note_landing", "invoice_receipts")]
+    return partner_statement(*tables)

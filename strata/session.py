@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,6 +42,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def hidden_text(spark: SparkSession, text: str) -> Column:
+    """A secret for use in expressions: plans and event logs show a subquery in its place."""
+    return spark.createDataFrame([(text,)], "secret string").scalar()
+
+
 def remove_work(spark: SparkSession, path: str) -> None:
     """Delete a folder that this run made with ``work_path``."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

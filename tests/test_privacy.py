@@ -1,14 +1,17 @@
 """Masking, encryption and format-preserving tokens."""
 
 import hashlib
+import os
 
 import pytest
 from conftest import assert_same_rows
 from pyspark.sql import functions as F
 
 from strata.functions import ciphers, fpe
-from strata.functions.masking import Domain, MaskField, hash_mask, mask_table
+from strata.functions.masking import Domain, MaskField, hash_mask, mask_column, mask_table
+from strata.operators.vault import reidentify, rotate_salt, vault_pairs
 from strata.plans import privacy
+from strata.session import hidden_text
 from strata.sqlfiles import sql_text
 
 PASS = ("", "NI", "null")
@@ -229,3 +232,21 @@ def test_mask_and_record_into_a_bucketed_vault(spark, scratch_dir):
         mask_and_record(df, [MaskField("doc", "dom")], domains, {"s": "made-up"}, f"{scratch_dir}/vault", None, "job", "r1", ["doc"],
                         vault_tables={"dom": "mask_integration.dom_vault"})
     assert spark.table("mask_integration.dom_vault").count() == 2
+
+
+def test_new_salt_keeps_tokens_joinable_and_stays_out_of_plans(spark, scratch_dir):
+    # Values and salts are made up for this test.
+    domain, old, new = Domain("d", "sha256"), "old-salt", "new-salt"
+    clear = spark.createDataFrame([("Ana", 1), ("Ana", 2), ("Rui", 3), ("NI", 4), ("", 5), (None, 6)], "name string, id int")
+    masked, vault = mask_column(clear, "name", "sha256", old), vault_pairs(clear, "name", hash_mask(F.col("name"), "sha256", old))
+    out = rotate_salt(masked, vault, ["name"], domain, new, f"{scratch_dir}/masked", f"{scratch_dir}/vault")
+    expected = mask_column(clear, "name", "sha256", new)
+    assert sorted(out.collect(), key=lambda r: r.id) == sorted(expected.collect(), key=lambda r: r.id)
+    renewed = spark.read.parquet(f"{scratch_dir}/vault")
+    assert reidentify(out, [("name", renewed, "CLEAR_VALUE", "TOKEN")]).count() == 5
+    with pytest.raises(Exception, match="no pair in the vault"):
+        rotate_salt(masked, vault.where("CLEAR_VALUE <> 'Rui'"), ["name"], domain, new, f"{scratch_dir}/m2", f"{scratch_dir}/v2")
+    assert not os.path.exists(f"{scratch_dir}/v2")
+    hidden = clear.select(hash_mask(F.col("name"), "sha256", hidden_text(spark, new)))
+    hidden.collect()
+    assert new not in hidden._jdf.queryExecution().toString()

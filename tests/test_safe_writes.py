@@ -110,10 +110,10 @@ def test_publishing_a_wider_output_widens_its_table(spark, scratch_dir):
     assert rows(spark.table(name)) == [(1, "x")]
 
 
-def run(spark, source, data, mode, previous=None, **output):
+def run(spark, source, data, mode, since=None, **output):
     spark.createDataFrame(data, "k int, v int").write.mode("overwrite").parquet(source)
-    job = jobs.Job("t", [jobs.InputSpec("in", source, since_column="v" if previous else None)], jobs.passthrough, jobs.OutputSpec(mode=mode, **output))
-    return rows(jobs.run_job(spark, job, "r1", previous).select("k", "v"))
+    job = jobs.Job("t", [jobs.InputSpec("in", source, since_column="v" if since else None)], jobs.passthrough, jobs.OutputSpec(mode=mode, **output))
+    return rows(jobs.run_job(spark, job, since or "r1").select("k", "v"))
 
 
 def test_configured_jobs_merge_by_order_and_write_named_tables(spark, scratch_dir):
@@ -125,4 +125,13 @@ def test_configured_jobs_merge_by_order_and_write_named_tables(spark, scratch_di
     named = {"table_name": "job_table", "partition_by": ["k"], "path": f"{out}3"}
     assert run(spark, source, [(1, 1), (2, 1)], "table_replace", **named) == [(1, 1), (2, 1)]
     assert run(spark, source, [(2, 5)], "table_partitions", **named) == [(1, 1), (2, 5)]
-    assert run(spark, source, [(1, 1), (2, 9)], "replace", previous="5", path=f"{out}4") == [(2, 9)]
+    assert run(spark, source, [(1, 1), (2, 9)], "replace", since="5", path=f"{out}4") == [(2, 9)]
+
+
+def test_jobs_order_by_the_source_batch_before_stamping_their_own(spark, scratch_dir):
+    source, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    keyed = jobs.OutputSpec(path=out, mode="merge_evolving", keys=["k"], order_by=["execution_ts"])
+    job = jobs.Job("t", [jobs.InputSpec("in", source)], jobs.passthrough, keyed)
+    spark.createDataFrame([(1, "b1", 9), (1, "b2", 1), (2, "b1", 5)], "k int, execution_ts string, v int").write.parquet(source)
+    for _ in range(2):
+        assert rows(jobs.run_job(spark, job, "r1").select("k", "execution_ts", "v")) == [(1, "r1", 1), (2, "r1", 5)]

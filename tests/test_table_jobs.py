@@ -26,6 +26,8 @@ CASES = [
     (cashflow.cash_flow_mart_job, cashflow, "cash_flow_mart"),
     (cashflow.receivables_aging_job, cashflow, "receivables_aging"),
     (cashflow.open_invoice_forecast_job, cashflow, "open_invoice_forecast"),
+    (cashflow.cash_inflow_forecast_job, cashflow, "cash_inflow_forecast"),
+    (cashflow.partner_statement_job, cashflow, "partner_statement"),
 ]
 
 
