@@ -22,7 +22,7 @@ from strata.operators.batches import latest_snapshot
 from strata.operators.catalog import register_table
 from strata.operators.columns import conform
 from strata.operators.sinks import write_batch, write_partitions
-from strata.sources.files import read_table, scan_batch
+from strata.sources.files import read_table, scan_batch, scan_latest_batch
 
 LABEL = "execution_ts"
 
@@ -268,9 +268,18 @@ def run_billing_batch(
     return build_fact_batch(spark, roots["integration"], roots["business"], batch, fact_table)
 
 
+def _integration_schema(kind: str) -> str:
+    return ", ".join(f"{name} {type_name}" for _, name, type_name in CONTRACTS[kind])
+
+
 def read_integration(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """All batches of an integration folder by its contract, so a folder without any row reads as empty."""
-    return spark.read.schema(", ".join(f"{name} {type_name}" for _, name, type_name in CONTRACTS[kind])).parquet(path)
+    return spark.read.schema(_integration_schema(kind)).parquet(path)
+
+
+def current_integration(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The newest batch of an integration folder; no other batch is read."""
+    return scan_latest_batch(spark, path, LABEL, _integration_schema(kind))
 
 
 def publish_snapshot(
@@ -289,7 +298,7 @@ def publish_snapshot(
     result = snapshot(landing, kind)
     write_partitions(result, integration_path, [LABEL])
     register_table(spark, table_name, integration_path, result.schema, [LABEL])
-    return latest_snapshot(read_integration(spark, integration_path, kind), LABEL).select(*result.columns)
+    return current_integration(spark, integration_path, kind).select(*result.columns)
 
 
 def publish_fact_from_latest(
@@ -301,14 +310,10 @@ def publish_fact_from_latest(
 ) -> DataFrame:
     """Build the fact from the latest batch of each integration input and publish it.
 
-    Each integration folder is read through its latest batch only: the batch
-    filter is a scalar subquery that prunes the other batch folders at run time.
+    Of each integration folder only the latest batch is listed and read.
     """
     root = integration_root.rstrip("/")
-    current = {
-        kind: latest_snapshot(read_integration(spark, f"{root}/{kind}", kind), LABEL)
-        for kind in ("invoice", "credit_line", "credit_note")
-    }
+    current = {kind: current_integration(spark, f"{root}/{kind}", kind) for kind in ("invoice", "credit_line", "credit_note")}
     fact = billing_fact(current["invoice"], current["credit_line"], current["credit_note"], run_id)
     write_batch(fact, business_path, LABEL, run_id)
     register_table(spark, table_name, business_path, fact.schema, [LABEL], new_partitions=[{LABEL: run_id}])

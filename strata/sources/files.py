@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.columns import batch_from_path
-from strata.operators.partitions import partition_dir
+from strata.operators.partitions import HIVE_NULL, partition_dir
 
 
 def load_or_missing(reader, path: str) -> DataFrame:
@@ -90,6 +91,22 @@ def scan_batch(
     return df.select("*", F.lit(batch).alias(label))
 
 
+def scan_latest_batch(spark: SparkSession, path: str, label: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
+    """The newest batch with rows of a folder laid out as ``<label>=<batch>``; empty if there is none.
+
+    Batches are found by their folders' names, so the files of older ones are never listed or read.
+    """
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    entries = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    names = [entry.getPath().getName() for entry in entries]
+    batches = [n for n in names if n.startswith(f"{label}=") and not n.endswith(HIVE_NULL)]
+    for name in sorted(batches, key=unquote, reverse=True):
+        batch = spark.read.format(fmt).schema(schema).option("basePath", path).load(f"{path.rstrip('/')}/{name}")
+        if not batch.isEmpty():
+            return batch
+    return spark.createDataFrame([], schema)
+
+
 def read_partitioned(spark: SparkSession, path: str, text_labels: Sequence[str], fmt: str = "parquet") -> DataFrame:
     """Read a partitioned folder with the given partition columns kept as text."""
     inferred = spark.read.format(fmt).load(path).schema

@@ -49,3 +49,14 @@ def test_latest_batch_uses_a_subquery_not_a_collect(spark, sf_dir):
     df = billing.invoice_snapshot_job(spark, sf_dir)
     assert "Subquery" in _plan(df) or "subquery" in _plan(df).lower()
     assert df.where(F.col("execution_ts") != "20240305T020000").count() == 0
+
+
+def test_current_integration_reads_no_older_batch(spark, sf_dir, scratch_dir):
+    landing = spark.read.parquet(f"{sf_dir}/credit_line_landing.parquet")
+    path = f"{scratch_dir}/credit_line"
+    for last in ("20240302T020000", "20240304T020000"):
+        billing.publish_snapshot(spark, landing.where(F.col("execution_ts") <= last), path, "credit_line")
+    current = billing.current_integration(spark, path, "credit_line")
+    assert current.count() == landing.where("execution_ts = '20240304T020000'").count()
+    assert {f.split("/")[-2] for f in current.inputFiles()} == {"execution_ts=20240304T020000"}
+    assert "ubquery" not in _plan(current)
