@@ -65,7 +65,8 @@ def test_source_targets_share_the_excess(spark):
 
 
 def test_token_files_round_trip(spark, docs, scratch_dir):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
+    file = os.path.join(folder, "word_bpe_49k.json")
     tokens.write_tokens(docs, f"{scratch_dir}/ids", file, end_id=2)
     found = tokens.read_tokens(spark, f"{scratch_dir}/ids").orderBy("start").collect()
     tokenizer, total = Tokenizer.from_file(file), 0
