@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -150,6 +151,33 @@ def test_licence_notices_are_found_exactly(spark):
     assert {(r.doc_id, r.license) for r in found} == expected and all(r.containment == 1 for r in found)
 
 
+def test_usual_licence_wordings_and_full_texts_are_told_apart(spark):
+    gnu = "This program is free software{} you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{} either version {} of the License, or (at your option) any later version."
+    wordings = [
+        ("This library is licensed under the MIT License, see below.", {"MIT"}),
+        (gnu.format(":", "General Public License", ",", 3), {"GPL-3.0"}),
+        (gnu.format(";", "General Public License", ";", 2), {"GPL-2.0"}),
+        (gnu.format(":", "Lesser General Public License", ",", 3), {"LGPL-3.0"}),
+        (gnu.format(":", "Affero General Public License", ",", 3), {"AGPL-3.0"}),
+        ("All pictures: licensed under CC BY 4.0", {"CC-BY-4.0"}),
+        ("Text is available under a CC BY-SA 4.0 licence.", {"CC-BY-SA-4.0"}),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("// SPDX-License-Identifier: EPL-2.0", {"EPL-2.0"}),
+        ("He talked about the licence of the pub and the general public.", set()),
+    ]
+    folder = Path(licenses.__file__).parent / "license_texts"
+    sentence = {"MIT": {"MIT (grant)"}, "BSD-2-Clause": {"BSD"}, "BSD-3-Clause": {"BSD"}}
+    for path in sorted(folder.glob("*.txt")):
+        wordings.append((f"Some words before. {path.read_text()} And some after.", {path.stem} | sentence.get(path.stem, set())))
+    both = "\n".join((folder / f"{name}.txt").read_text() for name in ("BSD-2-Clause", "BSD-3-Clause"))
+    wordings.append((both, {"BSD", "BSD-2-Clause", "BSD-3-Clause"}))
+    rows = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(wordings)], "doc_id bigint, text string")
+    found = {i: set() for i in range(len(wordings))}
+    for row in licenses.find_notices(rows, licenses.known_notices(spark)).collect():
+        found[row.doc_id].add(row.license)
+    assert {i: (wordings[i][0][:60], names) for i, names in found.items() if names != wordings[i][1]} == {}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     notices = spark.createDataFrame(list(licenses.NOTICES.items()), "license string, text string")
