@@ -29,6 +29,8 @@ UNDECIDED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 #: Bytes scored at once, so that a long text needs little memory.
 PIECE = 1 << 19
+#: Random bytes need 8 bits each. Clean texts need 2 to 4 in their language, random letters and hex dumps 7 and more.
+MOST_BITS = 6.0
 START = np.zeros(3, np.uint8)
 
 
@@ -155,34 +157,43 @@ def train(labelled: DataFrame, documents_per_language: int = 1500, table_bytes:
 
 
 def identify(text: Column, trees: ContextTrees) -> Column:
-    """A struct column ``lang`` and ``score`` for a text column.
+    """A struct column ``lang``, ``score`` and ``bits`` for a text column.
 
     ``score`` is the language's share of the probability that all trees give the
-    text. Texts that are NULL, empty or without a letter are ``und`` with 0.
+    text, ``bits`` its code length for each byte in that language. Texts that are NULL, empty or without a letter are ``und`` with 0.
     Equal code lengths go to the language that sorts first.
     """
     ship_with_tasks(sys.modules[__name__], text_arrays)
     # The plain tables (bounded by table_bytes) travel; the class comes with the task's code.
     shared = SparkSession.getActiveSession().sparkContext.broadcast(vars(trees))
 
-    @F.pandas_udf("lang string, score double")
+    @F.pandas_udf("lang string, score double, bits double")
     def language(texts: pd.Series) -> pd.DataFrame:
         model = ContextTrees.__new__(ContextTrees)
         vars(model).update(shared.value)
-        lengths = model.code_lengths(pa.array(texts, pa.large_string(), from_pandas=True))
+        plain = pa.array(texts, pa.large_string(), from_pandas=True)
+        lengths = model.code_lengths(plain)
+        sizes = np.diff(text_arrays.text_bytes(plain)[1])
         best = lengths.argmin(1)
         odds = np.exp2(np.maximum(lengths.min(1, keepdims=True) - lengths, -1000.0))
         worded = np.array([bool(t) and LETTER.search(t) is not None for t in texts], bool)
         names = np.where(worded, np.array(model.languages, object)[best], UNDECIDED)
-        return pd.DataFrame({"lang": names, "score": np.where(worded, 1 / odds.sum(1), 0.0)})
+        return pd.DataFrame({"lang": names, "score": np.where(worded, 1 / odds.sum(1), 0.0), "bits": lengths.min(1) / np.maximum(sizes, 1)})
 
     return language(text)
 
 
 def drop_undecided(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
-    """The documents that have a language: those without any letter go."""
+    """The documents that have a language.
+
+    Those without any letter go, and those that no language codes clearly better
+    than random bytes. Where no language could be learnt, all with letters stay.
+    """
+    if trees.languages == [UNDECIDED]:
+        return docs.where(F.col(text_col).rlike("\\p{L}"))
     name = "language found"
-    return docs.withColumn(name, identify(F.col(text_col), trees)).where(F.col(f"`{name}`.lang") != UNDECIDED).drop(name)
+    found = docs.withColumn(name, identify(F.col(text_col), trees))
+    return found.where((F.col(f"`{name}`.lang") != UNDECIDED) & (F.col(f"`{name}`.bits") <= MOST_BITS)).drop(name)
 
 
 def held_out(id_col: str, parts: int, part: int) -> Column:

@@ -100,6 +100,19 @@ def test_languages_are_told_apart_and_wordless_texts_go(spark):
     assert np.allclose(np.exp2(-trees.bits.astype(float)).sum(1), 1, atol=1e-3)
 
 
+def test_random_characters_have_no_language_and_unlabelled_texts_stay(spark):
+    rng = random.Random(17)
+    labelled = [(i, words(rng, 60), "one") for i in range(100)]
+    trees = language.train(spark.createDataFrame(labelled, "id bigint, text string, lang string"))
+    # Hex dumps and random letters, made up for this test.
+    dumps = [" ".join("".join(rng.choices(kind, k=8)) for _ in range(20)) for kind in ("0123456789abcdef", "abcdefghijklmnopqrstuvwxyz") for _ in range(20)]
+    clean = [words(rng, rng.choice([3, 10, 80])) for _ in range(60)]
+    frame = spark.createDataFrame([(t,) for t in dumps + clean], "text string")
+    assert {r.text for r in language.drop_undecided(frame, trees).collect()} == set(clean)
+    raw = spark.createDataFrame([(1, "some words", None), (2, "été", None), (3, "12 !?", None), (4, None, None)], "id bigint, text string, lang string")
+    assert {r.id for r in language.drop_undecided(raw, language.train(raw)).collect()} == {1, 2}
+
+
 def test_quality_votes_on_held_out_texts(spark):
     rng = random.Random(8)
     rows = [(i, words(rng, 50) if i % 3 else " | ".join(words(rng, 30).split())) for i in range(300)] + [(999, None), (998, "")]
