@@ -116,6 +116,22 @@ def close_fingerprints(distinct: DataFrame, max_bits: int = 2, crowded: int = 64
     return pairs.union(stars).distinct()
 
 
+def _groups(rows: DataFrame, max_bits: int) -> DataFrame:
+    """Each fingerprint (``fp``) of the rows (doc, fp) with its group's smallest fingerprint and id (``component``, ``component_id``)."""
+    distinct = stored(rows.groupBy("fp").agg(F.min("doc").alias("first")), "distinct-fingerprints")
+    links = stored(close_fingerprints(distinct.select("fp"), max_bits), "fingerprint-links")
+    grouped = stored(
+        connected_components(links).withColumnRenamed("node", "fp").join(distinct, "fp"), "fingerprint-components"
+    )
+    smallest = grouped.groupBy("level", "root").agg(F.min("fp").alias("component"), F.min("first").alias("component_id"))
+    joined = grouped.join(smallest, ["level", "root"]).select("fp", "component", "component_id")
+    component = F.coalesce("component", "fp").alias("component")
+    return stored(
+        distinct.join(joined, "fp", "left").select("fp", component, F.coalesce("component_id", "first").alias("component_id")),
+        "fingerprint-groups",
+    )
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -132,28 +148,33 @@ def near_duplicates(
     rows = stored(
         docs.select(F.col(id_col).alias("doc"), fingerprints(F.col(text_col), words_per_shingle).alias("fp")), "fingerprints"
     )
-    distinct = stored(rows.groupBy("fp").agg(F.min("doc").alias("first")), "distinct-fingerprints")
-    links = stored(close_fingerprints(distinct.select("fp"), max_bits), "fingerprint-links")
-    grouped = stored(
-        connected_components(links).withColumnRenamed("node", "fp").join(distinct, "fp"), "fingerprint-components"
-    )
-    smallest = grouped.groupBy("level", "root").agg(F.min("first").alias("component_id"))
-    joined = grouped.join(smallest, ["level", "root"]).select("fp", "component_id")
-    groups = stored(
-        distinct.join(joined, "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id")),
-        "fingerprint-groups",
-    )
-    return rows.join(groups, "fp").select(F.col("doc").alias(id_col), "fp", "component_id")
+    return rows.join(_groups(rows, max_bits), "fp").select(F.col("doc").alias(id_col), "fp", "component_id")
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest id stays.
+def keep_one_of_each(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3, max_bits: int = 2
+) -> DataFrame:
+    """The documents without near duplicates: one row of each group stays, that with the smallest id.
 
-    Rows without an id are kept: nothing tells them apart from one another.
+    Rows are told apart by id and text, so an id may repeat or be NULL (a NULL id
+    stays only where its group has no other). Of rows equal in both, one stays.
     """
-    found = near_duplicates(docs, id_col, text_col)
-    gone = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return docs.join(gone, id_col, "left_anti")
+    ship_with_tasks(sys.modules[__name__])
+    text_hash = F.coalesce(F.xxhash64(text_col), F.lit(0))
+    hashed = docs.select(F.col(id_col).alias("doc"), text_hash.alias("hash"), fingerprints(F.col(text_col), words_per_shingle).alias("fp"))
+    rows = stored(hashed, "fingerprints")
+    counted = rows.groupBy("doc", "hash", "fp").agg(F.count("*").alias("n")).join(_groups(rows, max_bits).drop("component_id"), "fp")
+    counted = stored(counted.withColumn("place", F.struct(F.isnull("doc"), "doc", "hash")), "fingerprint-rows")
+    chosen = counted.groupBy("component").agg(F.min("place").alias("chosen"))
+    # Rows to leave out at first: those not chosen, and chosen ones that repeat.
+    out = counted.join(chosen, "component").withColumn("stays", F.col("place") == F.col("chosen")).where("not stays or n > 1")
+    out = stored(out.select(F.col("doc").alias("out id"), F.col("hash").alias("out hash"), "stays"), "near-duplicates")
+    same = F.col(id_col).eqNullSafe(F.col("out id")) & (text_hash == F.col("out hash"))
+    single, repeated = docs.join(out, same, "left_anti"), out.where("stays")
+    if repeated.isEmpty():
+        return single
+    again = docs.join(repeated, same, "left_semi").select(F.col(id_col).alias("id"), text_hash.alias("hash"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return single.union(again.groupBy("id", "hash").agg(F.first("row").alias("row")).select("row.*"))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -76,6 +76,16 @@ def test_one_document_of_each_group_stays(docs):
     assert left == {r.component_id for r in simhash.near_duplicates(docs).collect()}
 
 
+def test_one_row_of_each_group_stays_with_repeated_and_missing_ids(spark):
+    one, two, three, four = ("ba ko ri tu len", "mos ya pel dro hin sa", "qu qu sa hin tu", "len len ya ba dro")
+    rows = [(1, one), (1, one), (2, one), (None, one), (2, two), (1, two), (5, two), (None, three), (None, three), (7, four)]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, one), (1, two), (None, three), (7, four)], key=str)
+    crossed = [(1, one), (2, one), (0, two), (1, two)]  # id 1 is the smallest of one group only
+    kept = simhash.keep_one_of_each(spark.createDataFrame(crossed, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(0, two), (1, one)]
+
+
 def plain_cut(rows, length):
     first = {}
     for doc, data in rows:
