@@ -38,12 +38,12 @@ LOWER[65:91] = np.arange(97, 123)
 
 def spaced_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts as `` word word `` each: the bytes, where every word's leading space is, and words before each text."""
-    gaps = np.insert(LOWER[data], bounds[:-1], SPACE)  # a space before each text keeps words apart
+    gaps = np.insert(LOWER[data], np.repeat(bounds[:-1], 2), SPACE)
     keep = np.ones(len(gaps), bool)
     keep[1:] = (gaps[1:] != SPACE) | (gaps[:-1] != SPACE)
-    # Two spaces where texts meet: no pattern reaches across.
-    starts = bounds[:-1] + np.arange(len(bounds) - 1)
-    keep[starts] = True
+    # Two spaces before each text: no pattern reaches across.
+    starts = bounds[:-1] + 2 * np.arange(len(bounds) - 1)
+    keep[starts] = keep[starts + 1] = True
     line = np.append(gaps[keep], np.full(2 * BLOCK, SPACE, np.uint8))
     words = np.flatnonzero((line[:-1] == SPACE) & (line[1:] != SPACE))
     edges = np.append(np.cumsum(keep)[starts] - 1, len(line)) if len(starts) else np.zeros(1, np.int64)

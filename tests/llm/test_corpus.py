@@ -153,6 +153,13 @@ def test_benchmark_words_match_a_window_by_window_search(spark, docs, monkeypatc
     assert decontamination.drop_contaminated(docs, benchmark.where("false")).count() == docs.count()
 
 
+def test_benchmark_words_do_not_reach_into_the_next_text(spark):
+    benchmark = spark.createDataFrame([("a", "ba ko ri tu")], "item_id string, text string")
+    rows = [(1, "len ba ko"), (2, "ri tu mos"), (3, "ba"), (4, "ko ri tu"), (5, "ba ko ri tu")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(1)
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [1, 2, 3, 4]
+
+
 def test_licence_notices_are_found_exactly(spark):
     rng = random.Random(9)
     notices = spark.createDataFrame(list(licenses.NOTICES.items()), "license string, text string")
