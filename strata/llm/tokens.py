@@ -9,15 +9,18 @@ documents, or only the token counts, without reading the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import sys
 import zlib
 from array import array
 from pathlib import Path
+from types import ModuleType
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +32,7 @@ from strata.session import ship_with_tasks, work_path
 from strata.sources.files import read_table
 
 #: Words whose ids a Python worker remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 #: Marks at the end of a word that are encoded apart from it.
 MARKS = b".,;:!?|*#$%&"
 
@@ -40,68 +43,120 @@ OTHERS = sorted(set(range(256)) - PRINTABLE)
 BYTE_CHARACTERS = {b: b if b in PRINTABLE else 256 + OTHERS.index(b) for b in range(256)}
 
 
+#: How text is split for which the ids of words can be put together: single digits, and runs of letters or of marks.
+WORD_PIECES = r"[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of 32-bit ids put in a row, and the offsets between them."""
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+    return np.frombuffer(b"".join(parts), "<i4"), np.append(0, np.cumsum(sizes))
+
+
+def joins_words(definition: dict) -> bool:
+    """Whether a text's ids are those of its lower-case words in a row: case and white space must not matter."""
+    normal = [n["type"] for n in (definition.get("normalizer") or {}).get("normalizers", [])]
+    pieces = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    split = pieces[0].get("pattern", {}).get("Regex", "") if pieces else ""
+    byte_level = [p for p in pieces[1:] if p["type"] == "ByteLevel" and not p["add_prefix_space"] and not p["use_regex"]]
+    plain = all(not t["normalized"] and not t["lstrip"] and not t["rstrip"] for t in definition["added_tokens"])
+    return normal == ["NFC", "Replace", "Lowercase"] and split.endswith(WORD_PIECES) and len(byte_level) == len(pieces) - 1 == 1 and plain
+
+
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit integers.
 
-    For tokenizers that ignore case and drop white space: no piece crosses a
-    space, so a text's ids are those of its words in a row, and a word is
-    encoded once. Nor does a piece join letters and the marks that end their
-    word. Words of lower-case letters go straight to the vocabulary;
-    all others take the tokenizer's full way.
+    Where a tokenizer ignores case and drops white space, no piece crosses a
+    space: a text's ids are those of its words in a row, and a word is encoded
+    once. Nor does a piece join letters and the marks that end their word. Words
+    of lower-case letters go straight to the vocabulary; all others take the
+    tokenizer's full way, as do texts with special tokens in any case, and all
+    texts of tokenizers of another kind.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
+        settings = json.loads(definition)
+        self.by_words = joins_words(settings)
+        self.special = [t["content"].lower() for t in settings["added_tokens"]]
+        self.known: dict[bytes, bytes] = {b"": b""}
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the n + 1 offsets between them; NULL is empty."""
+        texts = texts.fill_null("")
+        lower = pc.ascii_lower(texts)
+        if not self.by_words or any(pc.any(pc.match_substring(lower, token)).as_py() for token in self.special):
+            return _joined([self._in_full(text) for text in texts.to_pylist()])
+        words = pc.ascii_split_whitespace(lower)
+        coded = words.flatten().dictionary_encode()
+        different = coded.dictionary.cast(pa.binary()).to_pylist()
+        self._learn({word for word in different if word not in self.known})
+        ids, bounds = _joined([self.known[word] for word in different])
+        placed = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)).take(coded.indices)
+        ends = placed.offsets.to_numpy()
+        return placed.flatten().to_numpy(), ends[words.offsets.to_numpy() - words.offsets[0].as_py()].astype(np.int64)
+
+    def forget(self) -> None:
+        """Start anew when the remembered words are too many."""
+        if len(self.known) > CACHED_WORDS:
+            self.known = {b"": b""}
 
-    def encode(self, text: str) -> bytes:
-        words = text.encode("utf-8", "replace").lower().split()
-        found = list(map(self.known.get, words))
-        if None in found:
-            self._learn(words)
-            found = map(self.known.__getitem__, words)
-        return b"".join(found)
+    def _in_full(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+    def _learn(self, words: set[bytes]) -> None:
         known, tokenize = self.known, self.tokenizer.model.tokenize
-        for word in {w for w in words if w not in known}:
+        for word in words:
+            if word.isalpha():
+                known[word] = array("I", [t.id for t in tokenize(word.decode())]).tobytes()
+                continue
             stem = word.rstrip(MARKS)
             letters = stem.decode()
             end = word[len(stem) :]
-            if end and not letters[-1:].isalnum():
+            # Lower-casing can leave a combining mark at the end, which belongs to the marks behind it.
+            if end and not letters.lower()[-1:].isalnum():
                 stem, letters, end = word, word.decode(), b""
             ids = known.get(stem)
             if ids is None:
                 if stem.isalpha():
-                    found = [t.id for t in tokenize(letters)]
+                    ids = array("I", [t.id for t in tokenize(letters)]).tobytes()
                 elif letters.isalpha() and letters.lower() == letters and is_normalized("NFC", letters):
-                    found = [t.id for t in tokenize(stem.decode("latin-1").translate(BYTE_CHARACTERS))]
+                    ids = array("I", [t.id for t in tokenize(stem.decode("latin-1").translate(BYTE_CHARACTERS))]).tobytes()
                 else:
-                    found = self.tokenizer.encode(letters, add_special_tokens=False).ids
-                ids = known[stem] = array("I", found).tobytes()
+                    ids = self._in_full(letters)
+                known[stem] = ids
             if end:
                 if end not in known:
-                    known[end] = array("I", self.tokenizer.encode(end.decode(), add_special_tokens=False).ids).tobytes()
+                    known[end] = self._in_full(end.decode())
                 known[word] = ids + known[end]
 
 
+def worker_encoder(definition: str) -> WordEncoder:
+    """This Python worker's encoder, with the words that earlier tasks taught it.
+
+    Functions come to a worker with globals of their own, so that the encoder is
+    kept among the worker's modules.
+    """
+    name = f"word encoder {zlib.crc32(definition.encode())}"
+    if name not in sys.modules:
+        sys.modules[name] = ModuleType(name)
+        sys.modules[name].encoder = WordEncoder(definition)
+    return sys.modules[name].encoder
+
+
 def _encoded(batches, definition: str, end_id: int):
     """Rows (id, part, before, n_tokens, ids); ``before`` counts the ids of earlier rows of the same part."""
-    encoder, part, before = WordEncoder(definition), TaskContext.get().partitionId(), 0
-    end = np.array([end_id], "<u4").tobytes()
+    encoder, part, before = worker_encoder(definition), TaskContext.get().partitionId(), 0
     for batch in batches:
-        found = [encoder.encode(t or "") + end for t in batch.column(1).to_pylist()]
-        counts = np.array([len(x) // 4 for x in found], np.int64)
-        ends = np.cumsum(counts)
-        ids = pa.ListArray.from_arrays(
-            pa.array(np.append(0, ends), pa.int32()), pa.Array.from_buffers(pa.int32(), int(counts.sum()), [None, pa.py_buffer(b"".join(found))])
-        )
+        encoder.forget()
+        found, bounds = encoder.encode(batch.column(1))
+        found, ends = np.insert(found, bounds[1:], end_id), bounds[1:] + np.arange(1, len(bounds))
+        counts = np.diff(ends, prepend=0)
+        ids = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(found))
         yield pa.record_batch(
             {
                 "doc_id": batch.column(0),
-                "part": pa.array(np.full(len(found), part, np.int32)),
+                "part": pa.array(np.full(len(counts), part, np.int32)),
                 "before": before + ends - counts,
                 "n_tokens": counts,
                 "ids": ids,
@@ -116,7 +171,8 @@ def write_tokens(
     """Encode every text, add ``end_id`` and write the ids in ascending order of the document id.
 
     NULL and empty texts give the end id alone; NULL document ids come first.
-    The tokenizer's definition travels with the tasks: executors need no file.
+    ``tokenizer_file`` is a definition of the tokenizers library; it travels with
+    the tasks, so executors need no file.
     """
     ship_with_tasks(sys.modules[__name__])
     definition = Path(tokenizer_file).read_text(encoding="utf-8")

@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -65,6 +66,19 @@ def test_source_targets_share_the_excess(spark):
     assert found == pytest.approx({"a": 200, "b": 2950 * 2 / 3, "c": 2950 / 3, "d": 0})
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_ids_equal_the_tokenizers_own(name):
+    file = Path(os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set"), name)
+    tokenizer, encoder = Tokenizer.from_file(str(file)), tokens.WordEncoder(file.read_text(encoding="utf-8"))
+    rng = random.Random(4)
+    parts = ["İ", "BELEDİYESİ", ".", "'s", "'T", "ΑΣ", "É", "é", "½", "<|endoftext|>", "<|ENDOFTEXT|>", " ", " ", "\n", "\u0307", "12", "a", "The", "#", "漢字", "\x85", "\x1c"]
+    for size in (0, 1, 7) * 300:
+        texts = ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(size)]
+        ids, bounds = encoder.encode(pa.array([None, *texts], pa.string()))
+        expected = [[], *(tokenizer.encode(t, add_special_tokens=False).ids for t in texts)]
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected
+
+
 def test_token_files_round_trip(spark, docs, scratch_dir):
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
     file = os.path.join(folder, "word_bpe_49k.json")
