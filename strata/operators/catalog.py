@@ -41,6 +41,11 @@ def layer_of(name: str | None, path: str | None = None) -> str | None:
     return None
 
 
+def is_catalogued(name: str | None, path: str | None = None) -> bool:
+    """Whether an output has a ``database.table`` name and lies in a layer that is published."""
+    return bool(name) and "." in name and layer_of(name, path) in CATALOGUED_LAYERS
+
+
 def register_table(
     spark: SparkSession,
     name: str | None,
@@ -62,9 +67,7 @@ def register_table(
     columns it lacks. Refreshes cached file
     listings after every call.
     """
-    if disabled or not name or "." not in name:
-        return False
-    if layer_of(name, path) not in CATALOGUED_LAYERS:
+    if disabled or not is_catalogued(name, path):
         return False
     database = name.rsplit(".", 1)[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
@@ -155,6 +158,29 @@ def evolve_table(spark: SparkSession, name: str, df: DataFrame | T.StructType, p
     return added
 
 
+def switch_table(rows: DataFrame, name: str, path: str) -> None:
+    """Let an unpartitioned table hold exactly ``rows``, in one step for its readers.
+
+    The rows are written to the one of two folders, ``path`` and ``path.other``, that
+    the table does not use, and then its location is changed. ``rows`` may read the
+    table itself. If writing fails the table keeps its former rows; repeating the run
+    completes it. Running queries can finish, as the former folder stays until the next switch.
+    """
+    from strata.operators.sinks import write_replace
+
+    spark, path = rows.sparkSession, path.rstrip("/")
+    exists = spark.catalog.tableExists(name)
+    folder = f"{path}.other" if exists and table_location(spark, name) == path.removeprefix("file://").removeprefix("file:") else path
+    write_replace(rows, folder)
+    if exists:
+        evolve_table(spark, name, rows.schema)
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{folder}'")
+    else:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
+        spark.sql(f"CREATE TABLE {_quote(name)} ({_ddl(rows.schema)}) USING parquet LOCATION '{folder}'")
+    spark.catalog.refreshTable(name)
+
+
 def table_columns(spark: SparkSession, name: str) -> DataFrame:
     """``ordinal, column_name, data_type`` for each column of a table, in order."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(spark.table(name).schema.fields)]
