@@ -5,13 +5,18 @@ built from them without leaving the JVM:
 
 * OFB: the keystream is the CBC encryption of zero blocks under the IV;
 * CTR: the keystream is the ECB encryption of the counter blocks;
-* CFB with 8-bit segments: an ``aggregate`` over the bytes, one ECB block
-  encryption per byte, shifting each ciphertext byte into the register;
-* the keystream is XORed with the data byte by byte inside ``transform``.
+* CFB with 8-bit segments: encryption shifts each ciphertext byte into the
+  register, one ECB call per byte; decryption knows all registers in advance
+  and encrypts them in one call;
+* the keystream is XORed with the data seven bytes at a time.
 
-Random IVs and nonces come from ``aes_encrypt`` itself, which draws them from a
-secure random source; each row's random block is bound once through a lambda so
-the same value feeds the keystream and the token.
+Random bytes come from ``aes_encrypt`` itself, which draws them from a secure
+random source; each row's are bound once through a lambda so the same value
+feeds the keystream and the token.
+
+These modes have no room for a tag, so the IV proves the token: its second half
+is a keyed digest of the value and of the random first half. Any standard
+implementation can decrypt a token, and an altered one is recognised.
 
 The key is derived once per job on the driver: PBKDF2-HMAC-SHA256 of the
 passphrase and salt, 1036 rounds, 32 bytes. Tokens are text:
@@ -22,7 +27,7 @@ passphrase and salt, 1036 rounds, 32 bytes. Tokens are text:
 * deterministic: hex(iv + ciphertext), the IV a keyed function of the value
 
 where hb(x) is the lower-case hex of the base64 text of x. Every decryption
-gives NULL for a malformed token. '', 'NI' and 'null' pass through both ways.
+gives NULL for a malformed or altered token. '', 'NI' and 'null' pass through both ways.
 """
 
 from __future__ import annotations
@@ -93,15 +98,16 @@ def _zeros(n: Column) -> Column:
 
 
 def _xor(data: Column, stream: Column) -> Column:
-    """Byte-wise XOR of ``data`` with the first bytes of ``stream``."""
-    d = F.regexp_extract_all(F.hex(data), F.lit(".."), 0)
-    s = F.regexp_extract_all(F.hex(stream), F.lit(".."), 0)
+    """XOR of ``data`` with the first bytes of ``stream``, in groups of up to seven bytes (14 hex digits)."""
+    d = F.regexp_extract_all(F.hex(data), F.lit(".{1,14}"), 0)
+    s = F.hex(stream)
 
-    def one(x: Column, i: Column) -> Column:
-        v = F.conv(x, 16, 10).cast("int").bitwiseXOR(F.conv(F.element_at(s, i + 1), 16, 10).cast("int"))
-        return F.lpad(F.hex(v), 2, "0")
+    def group(x: Column, i: Column) -> Column:
+        other = F.substring(s, i * 14 + 1, F.length(x))
+        v = F.conv(x, 16, 10).cast("bigint").bitwiseXOR(F.conv(other, 16, 10).cast("bigint"))
+        return F.lpad(F.hex(v), F.length(x), F.lit("0"))
 
-    return F.unhex(F.array_join(F.transform(d, one), ""))
+    return F.unhex(F.array_join(F.transform(d, group), ""))
 
 
 def _first_byte(b: Column) -> Column:
@@ -112,13 +118,41 @@ def _byte(i: Column) -> Column:
     return F.unhex(F.lpad(F.hex(i), 2, "0"))
 
 
-def _random16(plain: Column, key: bytes) -> Column:
-    """Sixteen secure random bytes for each row: the IV ``aes_encrypt`` draws in CBC mode.
+def _random(plain: Column, key: bytes, size: int) -> Column:
+    """Secure random bytes for each row: the start of the IV that ``aes_encrypt`` draws in CBC mode.
 
     It encrypts the row's own value, because Spark evaluates a call on constants
     once for all rows.
     """
-    return F.substring(F.aes_encrypt(plain, _key(key), F.lit("CBC")), 1, 16)
+    return F.substring(F.aes_encrypt(plain, _key(key), F.lit("CBC")), 1, size)
+
+
+def _proof(random: Column, plain: Column, key: bytes, size: int) -> Column:
+    """A keyed digest of a value and its random bytes: AES under a sub-key of their SHA-256."""
+    digest = F.substring(F.unhex(F.sha2(F.concat(random, plain), 256)), 1, 16)
+    proof_key = hashlib.sha256(key + b"|iv-proof").digest()
+    return F.substring(F.aes_encrypt(digest, _key(proof_key), F.lit("ECB"), F.lit("PKCS")), 1, size)
+
+
+def _with_proven_iv(plain: Column, key: bytes, token) -> Column:
+    """``token(iv)`` for an IV of eight random bytes and their proof."""
+    return _bind(_random(plain, key, 8), lambda r: _bind(F.concat(r, _proof(r, plain, key, 8)), token))
+
+
+def _proven(plain: Column, iv: Column, key: bytes) -> Column:
+    """The decrypted value if the IV belongs to it, else NULL."""
+    return _bind(plain, lambda p: F.when(_proof(F.substring(iv, 1, 8), p, key, 8) == F.substring(iv, 9, 8), p))
+
+
+def _two_parts(token: Column, open_value) -> Column:
+    """``open_value(ciphertext, iv)`` of a token hb(ciphertext) | hb(iv) in its only spelling."""
+
+    def opened(p: Column) -> Column:
+        ct, iv = _unhb(F.get(p, F.lit(0))), _unhb(F.get(p, F.lit(1)))
+        ok = (F.size(p) == 2) & (F.length(iv) == 16) & (F.length(ct) > 0) & (F.concat_ws("|", _hb(ct), _hb(iv)) == token)
+        return F.when(ok, open_value(ct, iv))
+
+    return _bind(_parts(token), opened)
 
 
 def _parts(token: Column) -> Column:
@@ -152,17 +186,18 @@ def gcm_decrypt(token: Column, key: bytes) -> Column:
 
 
 def cbc_encrypt(plain: Column, key: bytes) -> Column:
-    def token(out: Column) -> Column:
-        return F.concat_ws("|", _hb(F.substring(out, 17, F.length(out) - 16)), _hb(F.substring(out, 1, 16)))
+    def token(iv: Column) -> Column:
+        out = F.aes_encrypt(plain, _key(key), F.lit("CBC"), F.lit("PKCS"), iv)
+        return F.concat_ws("|", _hb(F.substring(out, 17, 1 << 30)), _hb(iv))
 
-    return _bind(F.aes_encrypt(plain, _key(key), F.lit("CBC")), token)
+    return _with_proven_iv(plain, key, token)
 
 
 def cbc_decrypt(token: Column, key: bytes) -> Column:
-    p = _parts(token)
-    ct, iv = _unhb(F.element_at(p, 1)), _unhb(F.element_at(p, 2))
-    ok = (F.size(p) == 2) & (F.length(iv) == 16) & (F.length(ct) > 0) & (F.length(ct) % 16 == 0)
-    return F.when(ok, F.try_aes_decrypt(F.concat(iv, ct), _key(key), F.lit("CBC")))
+    def value(ct: Column, iv: Column) -> Column:
+        return _proven(F.try_aes_decrypt(F.concat(iv, ct), _key(key), F.lit("CBC")), iv, key)
+
+    return _two_parts(token, value)
 
 
 # OFB ----------------------------------------------------------------------
@@ -175,60 +210,45 @@ def ofb_keystream(iv: Column, n_bytes: Column, key: bytes) -> Column:
 
 
 def ofb_encrypt(plain: Column, key: bytes) -> Column:
-    def token(out: Column) -> Column:
-        stream = F.substring(out, 17, F.length(plain))
-        return F.concat_ws("|", _hb(_xor(plain, stream)), _hb(F.substring(out, 1, 16)))
+    def token(iv: Column) -> Column:
+        return F.concat_ws("|", _hb(_xor(plain, ofb_keystream(iv, F.length(plain), key))), _hb(iv))
 
-    n = _blocks(F.length(plain)) * 16
-    # No IV given: aes_encrypt draws one and returns it ahead of the keystream.
-    return _bind(F.aes_encrypt(_zeros(n), _key(key), F.lit("CBC")), token)
+    return _with_proven_iv(plain, key, token)
 
 
 def ofb_decrypt(token: Column, key: bytes) -> Column:
-    p = _parts(token)
-    ct, iv = _unhb(F.element_at(p, 1)), _unhb(F.element_at(p, 2))
-    ok = (F.size(p) == 2) & (F.length(iv) == 16) & (F.length(ct) > 0)
-    return F.when(ok, _xor(ct, ofb_keystream(iv, F.length(ct), key)))
+    return _two_parts(token, lambda ct, iv: _proven(_xor(ct, ofb_keystream(iv, F.length(ct), key)), iv, key))
 
 
 # CFB with 8-bit segments ---------------------------------------------------
 
 
-def _cfb8(data: Column, iv: Column, key: bytes, decrypt: bool) -> Column:
-    k = _key(key)
-    bytes_in = F.transform(F.regexp_extract_all(F.hex(data), F.lit(".."), 0), lambda x: F.conv(x, 16, 10).cast("int"))
-    start = F.struct(iv.alias("reg"), F.array().cast("array<int>").alias("out"))
+def cfb8_encrypt(plain: Column, iv: Column, key: bytes) -> Column:
+    """CFB-8 encryption under an explicit IV."""
+    data = F.transform(F.regexp_extract_all(F.hex(plain), F.lit(".."), 0), lambda x: F.conv(x, 16, 10).cast("int"))
 
-    def step(acc: Column, x: Column) -> Column:
-        stream = _first_byte(F.aes_encrypt(acc["reg"], k, F.lit("ECB"), F.lit("PKCS")))
-        y = x.bitwiseXOR(stream)
-        feedback = x if decrypt else y
-        return F.struct(
-            F.concat(F.substring(acc["reg"], 2, 15), _byte(feedback)).alias("reg"),
-            F.array_append(acc["out"], y).alias("out"),
-        )
+    def step(done: Column, x: Column) -> Column:
+        register = F.substring(done, -16, 16)
+        return F.concat(done, _byte(x.bitwiseXOR(_first_byte(F.aes_encrypt(register, _key(key), F.lit("ECB"), F.lit("PKCS"))))))
 
-    out = F.aggregate(bytes_in, start, step, lambda acc: acc["out"])
-    return F.unhex(F.array_join(F.transform(out, lambda b: F.lpad(F.hex(b), 2, "0")), ""))
+    return F.substring(F.aggregate(data, iv, step), 17, 1 << 30)
 
 
-def cfb8_apply(data: Column, iv: Column, key: bytes, decrypt: bool = False) -> Column:
-    """CFB-8 encryption (or decryption) of ``data`` under an explicit IV."""
-    return _cfb8(data, iv, key, decrypt)
+def cfb8_decrypt(ciphertext: Column, iv: Column, key: bytes) -> Column:
+    """CFB-8 decryption under an explicit IV: byte i was encrypted under the 16 bytes before it."""
+    line, places = F.hex(F.concat(iv, ciphertext)), F.sequence(F.lit(0), F.length(ciphertext) - 1)
+    registers = F.unhex(F.array_join(F.transform(places, lambda i: F.substring(line, i * 2 + 1, F.lit(32))), ""))
+    blocks = F.hex(F.aes_encrypt(registers, _key(key), F.lit("ECB"), F.lit("PKCS")))
+    stream = _bind(blocks, lambda b: F.array_join(F.transform(places, lambda i: F.substring(b, i * 32 + 1, F.lit(2))), ""))
+    return _xor(ciphertext, F.unhex(stream))
 
 
 def cfb_encrypt(plain: Column, key: bytes) -> Column:
-    def token(iv: Column) -> Column:
-        return F.concat_ws("|", _hb(_cfb8(plain, iv, key, False)), _hb(iv))
-
-    return _bind(_random16(plain, key), token)
+    return _with_proven_iv(plain, key, lambda iv: F.concat_ws("|", _hb(cfb8_encrypt(plain, iv, key)), _hb(iv)))
 
 
 def cfb_decrypt(token: Column, key: bytes) -> Column:
-    p = _parts(token)
-    ct, iv = _unhb(F.element_at(p, 1)), _unhb(F.element_at(p, 2))
-    ok = (F.size(p) == 2) & (F.length(iv) == 16) & (F.length(ct) > 0)
-    return F.when(ok, _cfb8(ct, iv, key, True))
+    return _two_parts(token, lambda ct, iv: _proven(cfb8_decrypt(ct, iv, key), iv, key))
 
 
 # CTR ----------------------------------------------------------------------
@@ -245,27 +265,28 @@ def ctr_keystream(nonce: Column, counter: Column, n_bytes: Column, key: bytes) -
 
 
 def ctr_encrypt(plain: Column, key: bytes) -> Column:
+    """The nonce's first half and the start counter are random, its second half proves both and the value."""
+
     def token(r: Column) -> Column:
-        nonce = F.substring(r, 1, 8)
-        counter = _first_byte(F.substring(r, 9, 1))
-        ct = _xor(plain, ctr_keystream(nonce, counter, F.length(plain), key))
-        return F.concat_ws("|", _hb(ct), counter.cast("string"), _hb(nonce))
+        counter = _first_byte(F.substring(r, 5, 1))
+        nonce = F.concat(F.substring(r, 1, 4), _proof(r, plain, key, 4))
+        stream = _bind(nonce, lambda n: F.struct(n.alias("n"), _xor(plain, ctr_keystream(n, counter, F.length(plain), key)).alias("ct")))
+        return _bind(stream, lambda t: F.concat_ws("|", _hb(t["ct"]), counter.cast("string"), _hb(t["n"])))
 
-    return _bind(_random16(plain, key), token)
+    return _bind(_random(plain, key, 5), token)
 
 
 def ctr_decrypt(token: Column, key: bytes) -> Column:
-    p = _parts(token)
-    ct, nonce = _unhb(F.element_at(p, 1)), _unhb(F.element_at(p, 3))
-    counter = F.element_at(p, 2).try_cast("int")
-    ok = (
-        (F.size(p) == 3)
-        & (F.length(nonce) == 8)
-        & (F.length(ct) > 0)
-        & F.element_at(p, 2).rlike(r"^[0-9]{1,3}$")
-        & (counter <= 255)
-    )
-    return F.when(ok, _xor(ct, ctr_keystream(nonce, counter, F.length(ct), key)))
+    def opened(p: Column) -> Column:
+        ct, nonce = _unhb(F.get(p, F.lit(0))), _unhb(F.get(p, F.lit(2)))
+        counter = F.get(p, F.lit(1)).try_cast("int")
+        spelled = F.concat_ws("|", _hb(ct), counter.cast("string"), _hb(nonce)) == token
+        ok = (F.size(p) == 3) & (F.length(nonce) == 8) & (F.length(ct) > 0) & counter.between(0, 255) & spelled
+        random = F.concat(F.substring(nonce, 1, 4), _byte(counter))
+        plain = _xor(ct, ctr_keystream(nonce, counter, F.length(ct), key))
+        return F.when(ok, _bind(plain, lambda v: F.when(_proof(random, v, key, 4) == F.substring(nonce, 5, 4), v)))
+
+    return _bind(_parts(token), opened)
 
 
 # Deterministic --------------------------------------------------------------
