@@ -117,7 +117,7 @@ def search(texts: pa.Array, earlier: pa.Array | None, tables: list, owners: dict
             names = names | set(before["items"])
             for run in before["hits"]:
                 mask[run["first"] : run["last"]] = True
-        runs = np.flatnonzero(np.diff(np.concatenate(([False], mask, [False])).view(np.int8))).tolist() if names else []
+        runs = np.flatnonzero(np.diff(np.concatenate(([False], mask, [False])).view(np.int8))).tolist()
         hits = [{"first": a, "last": b} for a, b in zip(runs[::2], runs[1::2], strict=True)]
         out.append({"n_words": high - low, "hits": hits, "items": sorted(names)})
     run_type = pa.struct([("first", pa.int64()), ("last", pa.int64())])

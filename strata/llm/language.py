@@ -26,11 +26,14 @@ from strata.session import ship_with_tasks
 from strata.sources.files import read_table
 
 UNDECIDED = "und"
+#: Letters and numerals; whether a match is a letter is asked afterwards.
 LETTER = re.compile(r"[^\W\d_]")
 #: Bytes scored at once, so that a long text needs little memory.
 PIECE = 1 << 19
-#: Random bytes need 8 bits each. Clean texts need 2 to 4 in their language, random letters and hex dumps 7 and more.
+#: Clean texts need 2 to 4 bits a byte in their own language. Texts that need more may be in another one, or random.
 MOST_BITS = 6.0
+#: Share of Latin letters in runs of four or more consonants, at most: a few in a hundred in languages, about half in random letters.
+MOST_CLUSTERED = 0.2
 START = np.zeros(3, np.uint8)
 
 
@@ -176,24 +179,34 @@ def identify(text: Column, trees: ContextTrees) -> Column:
         sizes = np.diff(text_arrays.text_bytes(plain)[1])
         best = lengths.argmin(1)
         odds = np.exp2(np.maximum(lengths.min(1, keepdims=True) - lengths, -1000.0))
-        worded = np.array([bool(t) and LETTER.search(t) is not None for t in texts], bool)
+        worded = np.array([bool(t) and any(found[0].isalpha() for found in LETTER.finditer(t)) for t in texts], bool)
         names = np.where(worded, np.array(model.languages, object)[best], UNDECIDED)
         return pd.DataFrame({"lang": names, "score": np.where(worded, 1 / odds.sum(1), 0.0), "bits": lengths.min(1) / np.maximum(sizes, 1)})
 
     return language(text)
 
 
+def looks_random(text: Column) -> Column:
+    """Whether most letters stand among digits, as in dumps, or are Latin with more runs of consonants than any language has."""
+    letters = F.regexp_count(text, F.lit("\\p{L}"))
+    mixed = F.length(F.regexp_replace(F.array_join(F.regexp_extract_all(text, F.lit("[\\p{L}\\p{N}]*(?:\\p{L}\\p{N}|\\p{N}\\p{L})[\\p{L}\\p{N}]*"), 0), ""), "\\P{L}", ""))
+    latin = F.regexp_count(text, F.lit("[A-Za-z]"))
+    clustered = F.length(F.array_join(F.regexp_extract_all(text, F.lit("(?i)[b-df-hj-np-tv-xz]{4,}"), 0), ""))
+    return (2 * mixed > letters) | ((10 * latin > 9 * letters) & (clustered > MOST_CLUSTERED * latin))
+
+
 def drop_undecided(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
-    """The documents that have a language.
+    """The documents that have a language, be it one of the learnt ones or not.
 
-    Those without any letter go, and those that no language codes clearly better
-    than random bytes. Where no language could be learnt, all with letters stay.
+    Those without any letter go, and those that no learnt language codes well and
+    that look random by themselves.
     """
-    if trees.languages == [UNDECIDED]:
-        return docs.where(F.col(text_col).rlike("\\p{L}"))
     name = "language found"
+    if trees.languages == [UNDECIDED]:
+        return docs.where(F.col(text_col).rlike("\\p{L}") & ~looks_random(F.col(text_col)))
     found = docs.withColumn(name, identify(F.col(text_col), trees))
-    return found.where((F.col(f"`{name}`.lang") != UNDECIDED) & (F.col(f"`{name}`.bits") <= MOST_BITS)).drop(name)
+    known = F.col(f"`{name}`.bits") <= MOST_BITS
+    return found.where((F.col(f"`{name}`.lang") != UNDECIDED) & (known | ~looks_random(F.col(text_col)))).drop(name)
 
 
 def held_out(id_col: str, parts: int, part: int) -> Column:

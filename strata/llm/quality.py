@@ -37,13 +37,22 @@ def trigram_counts(texts: pa.Array) -> np.ndarray:
     alike[48:58] = 48
     line = np.concatenate((np.zeros(2, np.uint32), alike[data]))
     for low, high, numbers, starts in text_arrays.pieces(bounds, PIECE):
-        code = (line[low:high] << 16) | (line[low + 1 : high + 1] << 8) | line[low + 2 : high + 2]
-        place = ((code * np.uint32(2654435761)) >> np.uint32(8)) % np.uint32(HASHED)
+        first = max(low - REPEATS[-1], 0)
+        code = (line[first:high] << 16) | (line[first + 1 : high + 1] << 8) | line[first + 2 : high + 2]
         sizes = np.diff(np.append(starts, high - low))
+        # Neither a trigram nor a repetition reaches into the text before.
+        into = np.arange(low, high) - np.repeat(bounds[numbers], sizes)
+        own = code[low - first :].copy()
+        own[into == 0] &= np.uint32(0xFF)
+        own[into == 1] &= np.uint32(0xFFFF)
+        place = ((own * np.uint32(2654435761)) >> np.uint32(8)) % np.uint32(HASHED)
         owner = np.repeat((numbers - numbers[0]) * FEATURES, sizes)
         found = np.bincount(owner + place, minlength=(numbers[-1] - numbers[0] + 1) * FEATURES)
         for column, back in enumerate(REPEATS, HASHED):
-            again = np.concatenate((np.zeros(min(back, len(code)), np.int64), code[back:] == code[:-back]))
+            again = np.zeros(high - low, np.int64)
+            start = max(back - (low - first), 0)
+            again[start:] = own[start:] == code[low - first + start - back : len(code) - back]
+            again[into < back + 2] = 0
             found[(numbers - numbers[0]) * FEATURES + column] = REPEAT_WEIGHT * np.add.reduceat(again, starts)
         counts[numbers[0] * FEATURES : (numbers[-1] + 1) * FEATURES] += found
     return np.sqrt(counts.reshape(len(texts), FEATURES) / np.maximum(np.diff(bounds), 1)[:, None].astype(np.float32))

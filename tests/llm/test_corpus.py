@@ -220,3 +220,41 @@ def test_empty_tables(spark):
     assert licenses.find_notices(empty, notices).count() == 0
     trees = language.train(empty.select("doc_id", "text", "lang"))
     assert language.drop_undecided(empty, trees).count() == 0
+
+
+# Ordinary sentences in languages that the trees never saw, written for this test.
+SENTENCES = [
+    "Сегодня утром мы пошли на рынок и купили свежий хлеб.", "今日は天気がいいので、公園で本を読みました。", "ذهبنا اليوم إلى السوق واشترينا الخبز.",
+    "Tänään kävimme torilla ja ostimme tuoretta leipää.", "Dzisiaj rano poszliśmy na targ i kupiliśmy świeży chleb.",
+    "Sáng nay chúng tôi đi chợ và mua bánh mì tươi.", "This morning we went to the market and bought fresh bread.",
+    "Bu sabah pazara gittik ve taze ekmek aldık.", "Σήμερα το πρωί πήγαμε στην αγορά.", "Ma reggel elmentünk a piacra, és friss kenyeret vettünk.",
+]
+
+
+def test_sentences_of_unknown_languages_stay_and_dumps_go(spark):
+    rng = random.Random(6)
+    learnt = [(i, words(rng, 40), rng.choice(["xx", "yy"])) for i in range(200)]
+    dumps = [" ".join("".join(rng.choices("0123456789abcdef", k=32)) for _ in range(6)), "".join(rng.choices("bcdfghjklmnpqrstvwxzaeiou", k=400)), "½ ² ①", "12.5", None]
+    for trees in (language.train(spark.createDataFrame(learnt, "id int, text string, lang string")), language.train(spark.createDataFrame([], "id int, text string, lang string"))):
+        docs = spark.createDataFrame([(t,) for t in SENTENCES + dumps], "text string")
+        assert {r.text for r in language.drop_undecided(docs, trees).collect()} == set(SENTENCES)
+
+
+def test_numerals_have_no_language_and_items_without_id_hit(spark, docs):
+    trees = language.train(spark.createDataFrame([(1, "ba ko ri", "xx")], "id int, text string, lang string"))
+    found = spark.createDataFrame([("½ ²",), ("Ⅷ ① ba",)], "t string").select(language.identify(F.col("t"), trees).lang).collect()
+    assert [r[0] for r in found] == ["und", "xx"]
+    benchmark = spark.createDataFrame([(None, "one two three four five six seven eight nine ten")], "item_id string, text string")
+    texts = spark.createDataFrame([("zero one two three four five six seven eight nine ten",), ("clean",)], "text string")
+    assert [r.text for r in decontamination.drop_contaminated(texts, benchmark).collect()] == ["clean"]
+
+
+def test_equal_texts_have_equal_features_in_any_batch(monkeypatch):
+    rng = random.Random(9)
+    texts = [words(rng, 30), "", "aaaa aaaa aaaa aaaa", None, "x", words(rng, 200)]
+    together = quality.trigram_counts(pa.array(texts * 3))
+    monkeypatch.setattr(quality, "PIECE", 100)
+    cut = quality.trigram_counts(pa.array(texts))
+    for k, text in enumerate(texts):
+        alone = quality.trigram_counts(pa.array([text], pa.string()))[0]
+        assert all(np.allclose(alone, row) for row in (together[k], together[k + 6], together[k + 12], cut[k]))
