@@ -11,146 +11,132 @@ the alphabet, length and round in the message. Tokens that fall outside the
 allowed set are walked along the permutation's cycle until one is allowed.
 
 Spark has no built-in keyed permutation, so this runs in an Arrow-batched
-pandas UDF; repeated values within a batch are computed once.
+pandas UDF. The different values of a batch that share alphabet and length go
+through the rounds together, as an array of digits; only the hash of a round is
+computed value by value.
 """
 
 from __future__ import annotations
 
 import hashlib
 import sys
+from collections.abc import Iterable
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from strata.functions.masking import PASS_THROUGH
 from strata.session import ship_with_tasks
 
-DIGITS = "0123456789"
-# The 95 printable ASCII characters, space to '~'.
-PRINTABLE = "".join(chr(c) for c in range(32, 127))
+#: First character and size of the alphabets: the digits, and printable ASCII from space to '~'.
+DIGITS, PRINTABLE = (48, 10), (32, 95)
 ROUNDS = 10
 
 
+def low_digits(streams: np.ndarray, radix: int, count: int) -> np.ndarray:
+    """The last ``count`` digits of big-endian numbers (rows of 32-bit words) in another radix."""
+    at_once = 9 if radix == 10 else 4  # digits that one 32-bit remainder can hold
+    words = streams.astype(np.uint64).T.copy()
+    out = np.zeros((len(streams), count + at_once), np.int64)
+    for end in range(count, 0, -at_once):
+        left = np.zeros(len(streams), np.uint64)
+        for word in words:
+            value = (left << np.uint64(32)) | word
+            word[:] = value // np.uint64(radix**at_once)
+            left = value - word * np.uint64(radix**at_once)
+        for place in range(end + at_once - 1, end - 1, -1):
+            out[:, place], left = left % np.uint64(radix), left // np.uint64(radix)
+    return out[:, at_once:]
+
+
 class FormatPreservingCipher:
     """Keyed permutation of fixed-length strings over an alphabet."""
 
     def __init__(self, key: str):
         if not key:
             raise ValueError("a token key is required")
-        # HMAC-SHA256 with the inner and outer key states computed once.
         raw = key.encode("utf-8")
         if len(raw) > 64:
             raw = hashlib.sha256(raw).digest()
         raw = raw.ljust(64, b"\x00")
+        # HMAC-SHA256 with the states after the inner and the outer key computed once.
         self._inner = hashlib.sha256(bytes(b ^ 0x36 for b in raw))
         self._outer = hashlib.sha256(bytes(b ^ 0x5C for b in raw))
-        self._prefixes: dict[tuple[int, int, int], bytes] = {}
-        self._index = {DIGITS: {ch: i for i, ch in enumerate(DIGITS)}, PRINTABLE: {ch: i for i, ch in enumerate(PRINTABLE)}}
-
-    def _mac(self, message: bytes) -> bytes:
-        inner = self._inner.copy()
-        inner.update(message)
-        outer = self._outer.copy()
-        outer.update(inner.digest())
-        return outer.digest()
-
-    def _round(self, alphabet: str, length: int, i: int, half: str, modulus: int) -> int:
-        prefix = self._prefixes.get((len(alphabet), length, i))
-        if prefix is None:
-            prefix = self._prefixes[(len(alphabet), length, i)] = f"{len(alphabet)}|{length}|{i}|".encode()
-        msg = prefix + half.encode("utf-8")
-        need = (modulus.bit_length() + 7) // 8 + 16
-        stream = self._mac(msg + b"\x00\x00\x00\x00")
-        block = 1
-        while len(stream) < need:
-            stream += self._mac(msg + block.to_bytes(4, "big"))
-            block += 1
-        return int.from_bytes(stream, "big") % modulus
-
-    def _num(self, s: str, alphabet: str) -> int:
-        if alphabet is DIGITS:
-            return int(s) if s else 0
-        index, radix, n = self._index[alphabet], len(alphabet), 0
-        for ch in s:
-            n = n * radix + index[ch]
-        return n
-
-    @staticmethod
-    def _str(n: int, width: int, alphabet: str) -> str:
-        if alphabet is DIGITS:
-            return str(n).zfill(width) if width else ""
-        radix, out = len(alphabet), [""] * width
-        for pos in range(width - 1, -1, -1):
-            n, r = divmod(n, radix)
-            out[pos] = alphabet[r]
-        return "".join(out)
-
-    def _permute(self, s: str, alphabet: str, inverse: bool) -> str:
-        length, radix = len(s), len(alphabet)
-        u = length // 2
-        v = length - u
-        a, b = s[:u], s[u:]
-        rounds = range(ROUNDS - 1, -1, -1) if inverse else range(ROUNDS)
-        for i in rounds:
-            m = u if i % 2 == 0 else v
-            modulus = radix**m
-            if not inverse:
-                c = (self._num(a, alphabet) + self._round(alphabet, length, i, b, modulus)) % modulus
-                a, b = b, self._str(c, m, alphabet)
-            else:
-                prev_b = a
-                c = (self._num(b, alphabet) - self._round(alphabet, length, i, prev_b, modulus)) % modulus
-                a, b = self._str(c, m, alphabet), prev_b
-        return a + b
 
-    @staticmethod
-    def _text_allowed(s: str) -> bool:
-        return not s.isdigit() and s not in PASS_THROUGH
+    def _macs(self, messages: list[bytes]) -> bytes:
+        start, finish, out = self._inner.copy, self._outer.copy, []
+        for message in messages:
+            inner, outer = start(), finish()
+            inner.update(message)
+            outer.update(inner.digest())
+            out.append(outer.digest())
+        return b"".join(out)
+
+    def _round(self, alphabet: tuple[int, int], length: int, i: int, half: np.ndarray, width: int) -> np.ndarray:
+        """What round ``i`` adds to the other half, as ``width`` digits for each row."""
+        first, radix = alphabet
+        prefix, text = f"{radix}|{length}|{i}|".encode(), (half + first).astype(np.uint8).tobytes()
+        size, need = half.shape[1], ((radix**width).bit_length() + 7) // 8 + 16
+        halves = [prefix + text[k * size : (k + 1) * size] for k in range(len(half))]
+        blocks = [self._macs([h + n.to_bytes(4, "big") for h in halves]) for n in range(-(-need // 32))]
+        return low_digits(np.hstack([np.frombuffer(b, ">u4").reshape(len(half), 8) for b in blocks]), radix, width)
+
+    def _permute(self, rows: np.ndarray, alphabet: tuple[int, int], inverse: bool) -> np.ndarray:
+        length, radix = rows.shape[1], alphabet[1]
+        a, b = rows[:, : length // 2], rows[:, length // 2 :]
+        for i in reversed(range(ROUNDS)) if inverse else range(ROUNDS):
+            known, changed = (a, b) if inverse else (b, a)
+            added = self._round(alphabet, length, i, known, changed.shape[1])
+            total, carry = changed - added if inverse else changed + added, 0
+            for place in reversed(range(total.shape[1])):
+                carry, total[:, place] = np.divmod(total[:, place] + carry, radix)
+            a, b = (total, known) if inverse else (known, total)
+        return np.hstack([a, b])
+
+    def _texts(self, rows: np.ndarray, alphabet: tuple[int, int]) -> list[str]:
+        size, text = rows.shape[1], (rows + alphabet[0]).astype(np.uint8).tobytes().decode("ascii")
+        return [text[k : k + size] for k in range(0, len(text), size)]
+
+    def apply(self, values: Iterable[str | None], inverse: bool = False) -> dict[str | None, str | None]:
+        """The token of every different value, or with ``inverse`` the value of every token."""
+        found: dict[str | None, str | None] = {}
+        groups: dict[tuple, list[str]] = {}
+        for value in dict.fromkeys(values):
+            if value is None or value in PASS_THROUGH:
+                found[value] = value
+            elif not value.isascii() or not value.isprintable():
+                found[value] = None
+            else:
+                groups.setdefault((DIGITS if value.isdigit() else PRINTABLE, len(value)), []).append(value)
+        for (alphabet, length), members in groups.items():
+            rows = np.frombuffer("".join(members).encode("ascii"), np.uint8).reshape(-1, length).astype(np.int64) - alphabet[0]
+            while members:
+                rows = self._permute(rows, alphabet, inverse)
+                texts = self._texts(rows, alphabet)
+                # A text that would read as digits or pass through walks on to the next one of its cycle.
+                going = [k for k, t in enumerate(texts) if alphabet is PRINTABLE and (t.isdigit() or t in PASS_THROUGH)]
+                found.update((v, t) for v, t in zip(members, texts, strict=True))
+                rows, members = rows[going], [members[k] for k in going]
+        return found
 
     def encrypt(self, value: str | None) -> str | None:
-        if value is None or value in PASS_THROUGH:
-            return value
-        if value.isascii() and value.isdigit():
-            return self._permute(value, DIGITS, inverse=False)
-        if all(ch in PRINTABLE for ch in value):
-            token = self._permute(value, PRINTABLE, inverse=False)
-            while not self._text_allowed(token):
-                token = self._permute(token, PRINTABLE, inverse=False)
-            return token
-        return None
+        return self.apply([value])[value]
 
     def decrypt(self, token: str | None) -> str | None:
-        if token is None or token in PASS_THROUGH:
-            return token
-        if token.isascii() and token.isdigit():
-            return self._permute(token, DIGITS, inverse=True)
-        if all(ch in PRINTABLE for ch in token):
-            value = self._permute(token, PRINTABLE, inverse=True)
-            while not self._text_allowed(value):
-                value = self._permute(value, PRINTABLE, inverse=True)
-            return value
-        return None
+        return self.apply([token], inverse=True)[token]
 
 
 def _udf(key: str, inverse: bool):
     FormatPreservingCipher(key)  # fail on the driver, before running, on a missing key
     ship_with_tasks(sys.modules[__name__])
 
-    @F.pandas_udf("string")
-    def apply(values: pd.Series) -> pd.Series:
-        cipher = FormatPreservingCipher(key)
-        fn = cipher.decrypt if inverse else cipher.encrypt
-        memo: dict[str, str | None] = {}
-        out = []
-        for v in values:
-            if v is None or (isinstance(v, float) and pd.isna(v)):
-                out.append(None)
-                continue
-            if v not in memo:
-                memo[v] = fn(v)
-            out.append(memo[v])
-        return pd.Series(out, dtype=object)
+    @F.arrow_udf("string")
+    def apply(values: pa.Array) -> pa.Array:
+        texts = values.to_pylist()
+        found = FormatPreservingCipher(key).apply(texts, inverse)
+        return pa.array([found[text] for text in texts], pa.string())
 
     return apply
 

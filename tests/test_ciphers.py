@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from strata.functions import ciphers
+from strata.functions import ciphers, fpe
 
 KEY = bytes.fromhex("603deb1015ca71be2b73aef0857d77811f352c073b6108d72d9810a30914dff4")
 IV = "000102030405060708090a0b0c0d0e0f"
@@ -55,3 +55,11 @@ def test_altered_tokens_give_null(spark, scratch_dir, mode):
         frame = frame.where("place is null or place <> -4")
     wrong = frame.withColumn("clear", ciphers.decrypt(F.col("t"), mode, KEY)).where("not (clear <=> expected)").collect()
     assert not wrong, wrong[:3]
+
+
+def test_format_preserving_tokens_of_earlier_versions_can_be_reversed():
+    # Tokens made by an earlier version of the library, of invented values.
+    known = {"70000000037": "76005996076", "ana.souza@example.com": ">FK~{)0ubv+/{b\\Z^$] q", "7": "6", "~": ":", "NI": "NI", "é": None}
+    cipher = fpe.FormatPreservingCipher("Fv2!cN8@tR5#mX1$")
+    assert cipher.apply(known) == known
+    assert cipher.apply([t for t in known.values() if t], inverse=True) == {t: v for v, t in known.items() if t}
