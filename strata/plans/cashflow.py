@@ -14,9 +14,10 @@ and partner statements bring billing documents and receipts together.
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -229,11 +230,12 @@ def partner_statement(invoices: DataFrame, credit_notes: DataFrame, receipts: Da
 
     days = entries.groupBy("CardCode", "day").agg(F.sum("amount").alias("moved"))
     past = Window.partitionBy("CardCode").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    opening = days.select("CardCode", "day", F.coalesce(F.sum("moved").over(past), F.lit(0)).alias("opening"))
+    opening = days.select(F.col("CardCode").alias("partner"), F.col("day").alias("date"), F.coalesce(F.sum("moved").over(past), F.lit(0)).alias("opening"))
     so_far = Window.partitionBy("CardCode", "day").orderBy("entry_date", "rank", "COD_FILIAL", "doc_entry", "line_num").rowsBetween(Window.unboundedPreceding, 0)
     balance = (F.col("opening") + F.sum("amount").over(so_far)).cast("decimal(38,6)")
     kind = F.element_at(F.array(*[F.lit(k) for k in STATEMENT_KINDS]), F.col("rank") + 1)
-    return entries.join(opening, ["CardCode", "day"]).select(
+    same = F.col("CardCode").eqNullSafe(F.col("partner")) & F.col("day").eqNullSafe(F.col("date"))
+    return entries.join(opening, same).select(
         "CardCode", "entry_date", kind.alias("kind"), "COD_FILIAL", "doc_entry", "line_num", "amount", balance.alias("balance")
     )
 
@@ -242,3 +244,31 @@ def partner_statement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account statements of all business partners."""
     tables = [read_table(spark, tables_dir, name) for name in ("invoice_landing", "credit_note_landing", "invoice_receipts")]
     return partner_statement(*tables)
+
+
+def forecast_backtest(titles: DataFrame, days: Sequence[dt.date], months: int = 6) -> DataFrame:
+    """What the cash forecast would have said on each day, against the money that then came in.
+
+    A forecast knows no payment on or after its day. One row per day and forecast
+    month; months without unpaid titles or payments have 0, and no relative error
+    where nothing came in.
+    """
+    needed = titles.select("DAT_VENCIMENTO", "DAT_PAGAMENTO", "VLR_TITULO")
+
+    def compared(day: dt.date) -> DataFrame:
+        ahead = titles.sparkSession.range(months).select(F.add_months(F.trunc(F.lit(day), "month"), F.col("id").cast("int")).alias("forecast_month"))
+        said = cash_inflow_forecast(needed, day, months).groupBy("forecast_month").agg(F.sum("expected_inflow").alias("said"))
+        later = needed.where(F.col("DAT_PAGAMENTO") >= F.lit(day)).groupBy(F.trunc("DAT_PAGAMENTO", "month").alias("forecast_month"))
+        came = later.agg(F.sum("VLR_TITULO").alias("came"))
+        return ahead.join(said, "forecast_month", "left").join(came, "forecast_month", "left").select(F.lit(day).alias("as_of"), "forecast_month", "said", "came")
+
+    expected, actual = F.coalesce("said", F.lit(0.0)), F.coalesce("came", F.lit(0)).cast("decimal(38,6)")
+    error = F.when(actual != 0, (expected - actual.cast("double")) / actual.cast("double"))
+    return reduce(DataFrame.unionByName, map(compared, days)).select(
+        "as_of", "forecast_month", expected.alias("expected_inflow"), actual.alias("actual_inflow"), error.alias("relative_error")
+    )
+
+
+def forecast_backtest_job(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
+    """The forecasts of the first day of every month of a year."""
+    return forecast_backtest(read_table(spark, tables_dir, "tuition_titles"), [dt.date(year, month, 1) for month in range(1, 13)])
