@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from strata.functions.masking import PASS_THROUGH
 from strata.session import ship_with_tasks
 
-#: First character and size of the alphabets: the digits, and printable ASCII from space to '~'.
-DIGITS, PRINTABLE = (48, 10), (32, 95)
+#: The alphabets, in the order of their characters' codes: digits, and printable ASCII from space to '~'.
+DIGITS, PRINTABLE = "0123456789", "".join(map(chr, range(32, 127)))
 ROUNDS = 10
 
 
@@ -74,17 +74,17 @@ class FormatPreservingCipher:
             out.append(outer.digest())
         return b"".join(out)
 
-    def _round(self, alphabet: tuple[int, int], length: int, i: int, half: np.ndarray, width: int) -> np.ndarray:
+    def _round(self, alphabet: str, length: int, i: int, half: np.ndarray, width: int) -> np.ndarray:
         """What round ``i`` adds to the other half, as ``width`` digits for each row."""
-        first, radix = alphabet
+        first, radix = ord(alphabet[0]), len(alphabet)
         prefix, text = f"{radix}|{length}|{i}|".encode(), (half + first).astype(np.uint8).tobytes()
         size, need = half.shape[1], ((radix**width).bit_length() + 7) // 8 + 16
         halves = [prefix + text[k * size : (k + 1) * size] for k in range(len(half))]
         blocks = [self._macs([h + n.to_bytes(4, "big") for h in halves]) for n in range(-(-need // 32))]
         return low_digits(np.hstack([np.frombuffer(b, ">u4").reshape(len(half), 8) for b in blocks]), radix, width)
 
-    def _permute(self, rows: np.ndarray, alphabet: tuple[int, int], inverse: bool) -> np.ndarray:
-        length, radix = rows.shape[1], alphabet[1]
+    def _permute(self, rows: np.ndarray, alphabet: str, inverse: bool) -> np.ndarray:
+        length, radix = rows.shape[1], len(alphabet)
         a, b = rows[:, : length // 2], rows[:, length // 2 :]
         for i in reversed(range(ROUNDS)) if inverse else range(ROUNDS):
             known, changed = (a, b) if inverse else (b, a)
@@ -95,8 +95,8 @@ class FormatPreservingCipher:
             a, b = (total, known) if inverse else (known, total)
         return np.hstack([a, b])
 
-    def _texts(self, rows: np.ndarray, alphabet: tuple[int, int]) -> list[str]:
-        size, text = rows.shape[1], (rows + alphabet[0]).astype(np.uint8).tobytes().decode("ascii")
+    def _texts(self, rows: np.ndarray, alphabet: str) -> list[str]:
+        size, text = rows.shape[1], (rows + ord(alphabet[0])).astype(np.uint8).tobytes().decode("ascii")
         return [text[k : k + size] for k in range(0, len(text), size)]
 
     def apply(self, values: Iterable[str | None], inverse: bool = False) -> dict[str | None, str | None]:
@@ -111,7 +111,7 @@ class FormatPreservingCipher:
             else:
                 groups.setdefault((DIGITS if value.isdigit() else PRINTABLE, len(value)), []).append(value)
         for (alphabet, length), members in groups.items():
-            rows = np.frombuffer("".join(members).encode("ascii"), np.uint8).reshape(-1, length).astype(np.int64) - alphabet[0]
+            rows = np.frombuffer("".join(members).encode("ascii"), np.uint8).reshape(-1, length).astype(np.int64) - ord(alphabet[0])
             while members:
                 rows = self._permute(rows, alphabet, inverse)
                 texts = self._texts(rows, alphabet)
