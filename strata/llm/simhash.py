@@ -165,7 +165,8 @@ def keep_one_of_each(
     rows = stored(hashed, "fingerprints")
     counted = rows.groupBy("doc", "hash", "fp").agg(F.count("*").alias("n")).join(_groups(rows, max_bits).drop("component_id"), "fp")
     counted = stored(counted.withColumn("place", F.struct(F.isnull("doc"), "doc", "hash")), "fingerprint-rows")
-    chosen = counted.groupBy("component").agg(F.min("place").alias("chosen"))
+    # Stored, so that the join may split a component that holds much of the corpus.
+    chosen = stored(counted.groupBy("component").agg(F.min("place").alias("chosen")), "chosen-rows")
     # Rows to leave out at first: those not chosen, and chosen ones that repeat.
     out = counted.join(chosen, "component").withColumn("stays", F.col("place") == F.col("chosen")).where("not stays or n > 1")
     out = stored(out.select(F.col("doc").alias("out id"), F.col("hash").alias("out hash"), "stays"), "near-duplicates")
