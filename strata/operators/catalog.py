@@ -11,6 +11,7 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
@@ -41,6 +42,12 @@ def layer_of(name: str | None, path: str | None = None) -> str | None:
     return None
 
 
+def in_other_catalog(name: str) -> bool:
+    """Whether a table name has three parts and names a catalog beside the session's own."""
+    parts = name.split(".")
+    return len(parts) > 2 and parts[0].lower() != "spark_catalog"
+
+
 def is_catalogued(name: str | None, path: str | None = None) -> bool:
     """Whether an output has a ``database.table`` name and lies in a layer that is published."""
     return bool(name) and "." in name and layer_of(name, path) in CATALOGUED_LAYERS
@@ -196,8 +203,19 @@ def table_replace(
 ) -> None:
     """Create or replace a named table's rows, schema and partitioning together.
 
-    With ``path`` the table is external, stored at that folder.
+    With ``path`` the table is external, stored at that folder. A three-part name
+    (``catalog.schema.table``) writes through that catalog, which decides where the
+    table is stored and whether readers see the change in one step.
     """
+    if in_other_catalog(name):
+        if path:
+            raise ValueError(f"{name}: its catalog decides where the table is stored")
+        df.sparkSession.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(name.rsplit('.', 1)[0])}")
+        writer = df.writeTo(_quote(name))
+        if partition_by:
+            writer = writer.partitionedBy(*[F.col(c) for c in partition_by])
+        writer.createOrReplace()
+        return
     database = name.rsplit(".", 1)[0] if "." in name else None
     if database:
         df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import materialize
+
 
 @dataclass(frozen=True)
 class Order:
@@ -72,3 +74,22 @@ def first_values(
         tie_break_all=False,
     )
     return reduced
+
+
+def number_rows(df: DataFrame, order: Sequence[Order], name: str) -> DataFrame:
+    """``df`` with a first column ``name``: each row's place from 1, without gaps.
+
+    The rows are sorted over all tasks and counted per task; no task sees them all.
+    ``order`` must leave no ties, or tied rows take their places in any order. The
+    sorted rows are checkpointed, so a repeated task cannot deal other places.
+    """
+    sorted_rows = df.orderBy(*[sort_column(o) for o in order]).withColumn("row id", F.monotonically_increasing_id())
+    # A row id is the number of its task, shifted by 33 bits, and its place in it.
+    task, place = F.shiftright("row id", 33), F.col("row id").bitwiseAND((1 << 33) - 1)
+    rows = materialize(sorted_rows).withColumns({"task": task, "place in task": place})
+    counts = rows.groupBy("task").agg(F.count("*").alias("n"))  # one row per task
+    before = F.coalesce(F.sum("n").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = counts.select("task", before.alias("rows before"))
+    return rows.join(F.broadcast(offsets), "task").select(
+        (F.col("rows before") + F.col("place in task") + 1).alias(name), *[F.col(f"`{c}`") for c in df.columns]
+    )
