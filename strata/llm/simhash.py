@@ -165,10 +165,11 @@ def keep_one_of_each(
     rows = stored(hashed, "fingerprints")
     counted = rows.groupBy("doc", "hash", "fp").agg(F.count("*").alias("n")).join(_groups(rows, max_bits).drop("component_id"), "fp")
     counted = stored(counted.withColumn("place", F.struct(F.isnull("doc"), "doc", "hash")), "fingerprint-rows")
-    # Stored, so that the join may split a component that holds much of the corpus.
-    chosen = stored(counted.groupBy("component").agg(F.min("place").alias("chosen")), "chosen-rows")
-    # Rows to leave out at first: those not chosen, and chosen ones that repeat.
-    out = counted.join(chosen, "component").withColumn("stays", F.col("place") == F.col("chosen")).where("not stays or n > 1")
+    chosen = counted.groupBy("component").agg(F.min("place").alias("chosen")).select(F.col("chosen.doc").alias("id"), F.col("chosen.hash").alias("text hash"))
+    # Joined by row, not by group: a group may hold much of the corpus. Rows to
+    # leave out at first are those not chosen, and chosen ones that repeat.
+    is_chosen = F.col("doc").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("text hash"))
+    out = counted.join(chosen, is_chosen, "left").withColumn("stays", F.col("text hash").isNotNull()).where("not stays or n > 1")
     out = stored(out.select(F.col("doc").alias("out id"), F.col("hash").alias("out hash"), "stays"), "near-duplicates")
     same = F.col(id_col).eqNullSafe(F.col("out id")) & (text_hash == F.col("out hash"))
     single, repeated = docs.join(out, same, "left_anti"), out.where("stays")
