@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.batch_merges import BATCH, merge_batch, withdraw_batches
+from strata.operators.batch_merges import BATCH, _split, merge_batch, withdraw_batches
 from strata.operators.layout import write_two_way
 
 NAME = "t_withdrawn.items"
@@ -35,6 +35,23 @@ def test_withdrawn_batches_leave_no_trace(spark, scratch_dir):
         assert state(spark) == {1: ("a1", "b1"), 2: ("a2", "b1"), None: ("n", "b1")}
 
 
+def test_whole_rows_are_picked_by_the_smaller_set_of_keys(spark):
+    # Too many keys to broadcast are listed, and few are not: no row needs to be shuffled.
+    rows = spark.range(20000).select(F.col("id").alias("k"), F.concat(F.lit("row "), "id").alias("v"))
+    listed = spark.range(19990).select(F.col("id").alias("k"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")
+    try:
+        for inside, expected in ((True, 19990), (False, 10)):
+            found = _split(rows, listed, ["k"], inside)
+            assert found.count() == expected and found.where((F.col("k") < 19990) != inside).isEmpty()
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_either_filter_touches_few_files(spark, scratch_dir, sf_dir):
     rows = spark.read.parquet(f"{sf_dir}/invoice_landing.parquet")
     write_two_way(rows, scratch_dir, "DocDate", "CardCode")
