@@ -1,9 +1,10 @@
 """Upserting landing batches into a keyed table as their files arrive.
 
-Each micro-batch is split by its batch label (a handful of ids) and each batch
-is upserted in label order with ``merge.upsert_latest``. An upsert of the same
-rows is idempotent, so a micro-batch replayed after a failure changes nothing,
-and the stream's checkpoint makes a restart resume at the next file.
+All batches of a micro-batch are upserted at once with ``merge.upsert_latest``: a
+key takes its row from the last batch that has it, as if they had been upserted
+in label order. So the table is rewritten once however many batches have piled up.
+An upsert of the same rows is idempotent, so a micro-batch replayed after a failure
+changes nothing, and the stream's checkpoint makes a restart resume at the next file.
 """
 
 from __future__ import annotations
@@ -27,12 +28,10 @@ def upsert_batches(
     label: str,
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Upsert each batch of ``changes`` in label order, stamping its id as commit."""
-    # Distinct batch ids of a micro-batch: a handful of values, not rows.
-    ids = [r[0] for r in changes.select(F.col(label).cast("string")).distinct().orderBy(1).collect()]
-    for batch_id in ids:
-        rows = changes.where(F.col(label).cast("string") == F.lit(batch_id))
-        upsert_latest(spark, table_path, rows, keys, order_by, partition_by, "commit_ts", batch_id)
+    """Upsert the batches of ``changes``, the last one winning; each row records its batch's id as commit."""
+    rows = changes.where(F.col(label).isNotNull())
+    if not rows.isEmpty():
+        upsert_latest(spark, table_path, rows, keys, ["commit_ts", *order_by], partition_by, "commit_ts", F.col(label))
 
 
 def start_upsert_stream(

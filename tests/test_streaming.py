@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from strata.operators.merge import upsert_latest
+from strata.streaming import upsert
 from strata.streaming.ingest import ingest_once
 from strata.streaming.upsert import start_upsert_stream
 
@@ -35,3 +37,16 @@ def test_stream_upsert_is_idempotent_and_ordered(spark, scratch_dir):
     stored_schema = spark.createDataFrame([], schema).withColumn("commit_ts", F.lit("")).schema
     got = sorted(tuple(r) for r in spark.read.schema(stored_schema).parquet(table).select("branch", "doc", "total", "commit_ts").collect())
     assert got == [("01", 1, 12, "b2"), ("02", 2, 20, "b1"), ("03", 3, 30, "b2")]
+
+
+def test_batches_that_piled_up_are_merged_in_one_pass(spark, scratch_dir, monkeypatch):
+    merges = []
+    monkeypatch.setattr(upsert, "upsert_latest", lambda *args: merges.append(upsert_latest(*args)))
+    schema = "branch string, doc int, updated int, total int, execution_ts string"
+    rows = [("01", 1, 9, 10, "b1"), ("01", 1, 2, 11, "b2"), ("01", 1, 3, 12, "b2"), ("01", 2, 1, 20, "b1"), ("02", 3, 1, 30, "b3"), ("02", 4, 1, 40, None)]
+    changes = spark.createDataFrame(rows, schema)
+    for _ in range(2):
+        upsert.upsert_batches(spark, changes, f"{scratch_dir}/piled", ["branch", "doc"], ["updated"], "execution_ts", ["branch"])
+    stored = spark.read.schema(f"{schema}, commit_ts string").parquet(f"{scratch_dir}/piled").select("doc", "total", "commit_ts")
+    assert sorted(map(tuple, stored.collect())) == [(1, 12, "b2"), (2, 20, "b1"), (3, 30, "b3")]
+    assert len(merges) == 2
